@@ -37,3 +37,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     )
     best = df.groupBy(*keys).agg(F.max(ranked).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.__row.{c}").alias(c) for c in values]).select(df.columns)
+
+
+def in_resellers(df: DataFrame, options: DataFrame, column: str = "region_name") -> DataFrame:
+    """Rows whose reseller is in an option list (a one-column DataFrame of names).
+
+    A left semi-join: each row is kept once however often its name appears in the list,
+    and the list never travels through the driver.
+    """
+    names = options.select(F.col(options.columns[0]).alias(column))
+    return df.join(names, column, "left_semi")

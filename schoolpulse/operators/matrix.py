@@ -65,11 +65,11 @@ def day_cells(rows: DataFrame, keys: Sequence[str], value: Column, cast: str | N
 def with_intensity(cells: DataFrame, value: str) -> DataFrame:
     """Scale each cell between the least and greatest cell: 0 at the minimum, 1 at the maximum.
 
-    The bounds are two scalar subqueries over the cells, so no row is brought to one
-    task; with a single distinct value every cell gets 0.
+    The bounds come from one scalar subquery over the cells, so no row is brought to
+    one task; with a single distinct value every cell gets 0.
     """
-    lo = cells.select(F.min(value)).scalar()
-    hi = cells.select(F.max(value)).scalar()
+    bounds = cells.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     span = hi - lo
     return cells.withColumn(
         "intensity", F.when(span == 0, F.lit(0.0)).otherwise((F.col(value) - lo) / span)

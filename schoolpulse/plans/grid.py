@@ -7,6 +7,8 @@ way, and only the rows of the requested page leave the cluster.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from schoolpulse.operators.activity import HOURS_COLUMNS
 from schoolpulse.operators.ordering import page, with_position
 from schoolpulse.operators.search import column_matches, text_matches
 from schoolpulse.plans.overview import OVERVIEW_COLUMNS
+from schoolpulse.sources.sinks import export_csv
 
 ROW_KEY = ["region_id", "center_id"]
 
@@ -86,6 +89,19 @@ def sort_order(column: str, ascending: bool = True, text: bool = False) -> list[
     return [first, *tie_breakers()]
 
 
+def multi_sort_order(keys: list[tuple[str, bool]], text_columns: tuple[str, ...] = ("region_name", "center_name", "product", "license_key")) -> list[Column]:
+    """Order by several grid columns, each ascending or descending, then the row key.
+
+    Text columns compare lower-cased with null as empty text; other columns keep nulls
+    first when ascending and last when descending.
+    """
+    order = []
+    for column, ascending in keys:
+        key = F.lower(F.coalesce(F.col(column), F.lit(""))) if column in text_columns else F.col(column)
+        order.append(key.asc_nulls_first() if ascending else key.desc_nulls_last())
+    return [*order, *tie_breakers()]
+
+
 def grid_order(overview: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Every overview row with its 1-based position in the order (default: newest first)."""
     return with_position(overview, order or default_order())
@@ -137,6 +153,15 @@ def titled(overview: DataFrame) -> DataFrame:
     return overview.select([F.col(c).alias(t) for c, t in GRID_TITLES])
 
 
+def export_grid(overview: DataFrame, directory: str, as_of: date, order: list[Column] | None = None) -> str:
+    """Export the grid (every row, in grid order and layout) as CSV to
+    ``<directory>/data_export_<as_of>``; returns that path."""
+    path = f"{directory.rstrip('/')}/data_export_{as_of.isoformat()}"
+    rows = overview.orderBy(*(order or default_order()))
+    export_csv(titled(rows), path)
+    return path
+
+
 __all__ = [
     "OVERVIEW_COLUMNS",
     "GRID_COLUMNS",
@@ -144,6 +169,8 @@ __all__ = [
     "column_search",
     "compact",
     "default_order",
+    "export_grid",
+    "multi_sort_order",
     "grid_info",
     "grid_order",
     "grid_page",

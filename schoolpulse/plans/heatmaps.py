@@ -30,7 +30,7 @@ def month_rows(daily: DataFrame, year: int, month: int, reseller: str | None = N
 
 
 def heatmap(daily: DataFrame, measure: tuple[str, str], year: int, month: int, reseller: str | None = None, center: str | None = None) -> DataFrame:
-    """The month's matrix: one row per entity, one ``dNN`` column per day of the month.
+    """The month's matrix: one row per entity (ascending), one ``dNN`` column per day.
 
     A cell sums the measure over the entity's rows of that day (repeated rows add); it
     is null without rows or with only null values. Days outside the month are ignored.
@@ -39,7 +39,7 @@ def heatmap(daily: DataFrame, measure: tuple[str, str], year: int, month: int, r
     n = days_in_month(year, month)
     rows, entity = month_rows(daily, year, month, reseller, center)
     rows = rows.filter(F.col("day").between(1, n))
-    return to_matrix(rows, entity, F.col(column), range(1, n + 1), cast)
+    return to_matrix(rows, entity, F.col(column), range(1, n + 1), cast).orderBy(F.col(entity).asc_nulls_last())
 
 
 def usage_heatmap(daily_usage: DataFrame, year: int, month: int, reseller: str | None = None, center: str | None = None) -> DataFrame:

@@ -17,6 +17,12 @@ def with_text_dates(df: DataFrame) -> DataFrame:
     )
 
 
+def json_records(df: DataFrame, name: str = "record") -> DataFrame:
+    """Each row as the text of one JSON object (keys in column order, nulls kept, dates as text)."""
+    texted = with_text_dates(df)
+    return texted.select(F.to_json(F.struct(*texted.columns), {"ignoreNullFields": "false"}).alias(name))
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """Write one JSON object per row (JSON Lines), keys in column order, nulls kept as
     ``null``, dates as text. A rerun replaces the previous export."""

@@ -120,3 +120,23 @@ def test_compact_layout_renames_session_end(tied):
     c = grid.compact(tied)
     assert "expiry_date" in c.columns and "days_remaining" not in c.columns
     assert c.filter(F.col("expiry_date").isNull()).count() == tied.filter(F.col("session_end_date").isNull()).count()
+
+
+def test_multi_key_sort_and_dated_export(spark, tied):
+    order = grid.multi_sort_order([("center_name", False), ("regd_users", True)])
+    first = grid.grid_page(tied, 1, 10, order).collect()
+    assert first[0]["center_name"] == "School 6"
+    out = grid.export_grid(tied, tempfile.mkdtemp(prefix="export-"), dt.date(2024, 6, 30))
+    assert out.endswith("data_export_2024-06-30")
+    back = sinks.read_csv_export(spark, out)
+    assert back.columns[:2] == ["School", "Reseller Name"] and back.count() == 25
+
+
+def test_json_records_and_reseller_semi_join(spark):
+    from schoolpulse.operators.keys import in_resellers
+
+    df = spark.createDataFrame([("A", None, dt.date(2024, 1, 2))], "region_name string, n long, d date")
+    rec = json.loads(sinks.json_records(df).collect()[0]["record"])
+    assert rec == {"region_name": "A", "n": None, "d": "2024-01-02"}
+    options = spark.createDataFrame([("A",), ("A",)], "name string")
+    assert in_resellers(df, options).count() == 1
