@@ -54,3 +54,20 @@ def test_no_python_udf_in_any_job(spark, tiny_dir, module):
 
 def test_grid_jobs_build(spark, tiny_dir):
     assert grid_jobs.grid_first_page(spark, tiny_dir).count() == 10
+
+
+def test_day_range_prunes_month_partitions_of_a_snapshot(spark, tiny_dir):
+    import tempfile
+
+    from schoolpulse.operators.activity import hours_by_center
+    from schoolpulse.plans.maintenance import snapshot_tables
+    from schoolpulse.sources.tables import load_tables, read_table
+    import datetime as dt
+
+    out = tempfile.mkdtemp(prefix="snap-")
+    snapshot_tables(spark, lambda n: read_table(spark, tiny_dir, n), out, ["usage_events"])
+    df = hours_by_center(load_tables(spark, out).usage_events, dt.date(2023, 12, 15), dt.date(2024, 1, 20))
+    text = plan_text(df)
+    assert "PartitionFilters: [" in text and "(year#" in text.split("PartitionFilters: [")[1].split("]")[0]
+    files = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in files
