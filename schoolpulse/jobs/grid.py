@@ -106,7 +106,7 @@ def grid_info(spark: SparkSession, path: str, settings: ReportSettings = STANDAR
     return plans.grid_info(_overview(spark, path, settings), SEARCH_QUERY, 2, 10)
 
 
-GRID_INFO_SQL = (
+_GRID_COUNTS_SQL = (
     _OVERVIEW
     + f"""SELECT CAST(count(*) AS BIGINT) AS total, CAST(count(*) FILTER (WHERE {_search_sql(SEARCH_QUERY)}) AS BIGINT) AS matching
 FROM overview"""
@@ -114,7 +114,7 @@ FROM overview"""
 GRID_INFO_SQL = f"""SELECT total, matching,
   CAST(CASE WHEN matching >= 11 THEN 11 ELSE 0 END AS BIGINT) AS first_shown,
   CAST(CASE WHEN matching >= 11 THEN least(20, matching) ELSE 0 END AS BIGINT) AS last_shown
-FROM ({GRID_INFO_SQL})"""
+FROM ({_GRID_COUNTS_SQL})"""
 
 
 def grid_compact(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:

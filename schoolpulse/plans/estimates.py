@@ -18,8 +18,9 @@ from schoolpulse.settings import DEMO_RESELLERS
 # well inside a 5% error bound.
 DISTINCT_RSD = 0.01
 
-# Accuracy of the quantile sketch: relative rank error is 1 / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile sketch: the rank error is at most 1 / accuracy (0.1%), well
+# inside a 1% bound, while each school's sketch stays small.
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_registered_users(users: DataFrame, excluded: Iterable[str] = DEMO_RESELLERS) -> DataFrame:

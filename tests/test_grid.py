@@ -140,3 +140,12 @@ def test_json_records_and_reseller_semi_join(spark):
     assert rec == {"region_name": "A", "n": None, "d": "2024-01-02"}
     options = spark.createDataFrame([("A",), ("A",)], "name string")
     assert in_resellers(df, options).count() == 1
+
+
+def test_deep_pages_use_numbering_and_agree_with_top_k(spark, tied, monkeypatch):
+    from schoolpulse.operators import ordering
+
+    near = [(r["center_id"], r["position"]) for r in grid.grid_page(tied, 2, 10).collect()]
+    monkeypatch.setattr(ordering, "TOP_K_ROWS", 5)
+    deep = sorted((r["center_id"], r["position"]) for r in grid.grid_page(tied, 2, 10).collect())
+    assert sorted(near) == deep
