@@ -195,11 +195,13 @@ def inactive_centers(
     """Roster schools with no usage row and no login row in the range.
 
     A usage row with zero or null seconds is still activity, so schools are dropped by
-    anti-joins against the ids with any in-range fact row.
+    anti-joins against the ids with any in-range fact row. The ids are made distinct
+    first, which each task does for its own rows before the shuffle, so the join sides
+    hold one row per school, however many rows a hot school has.
     """
     roster_df = center_roster(tables.users, as_of, excluded)
-    used = tables.usage_events.filter(in_day_range(start, end)).select("center_id")
-    logged = tables.login_events.filter(in_day_range(start, end)).select("center_id")
+    used = tables.usage_events.filter(in_day_range(start, end)).select("center_id").distinct()
+    logged = tables.login_events.filter(in_day_range(start, end)).select("center_id").distinct()
     idle = roster_df.join(used, "center_id", "left_anti").join(logged, "center_id", "left_anti")
     return idle.select("region_id", "center_id", "region_name", "center_name", "regd_users", "days_remaining")
 
