@@ -68,13 +68,18 @@ def observed_days_heatmap(daily_usage: DataFrame, year: int, month: int, reselle
 def dense_center_heatmap(daily_usage: DataFrame, year: int, month: int, reseller: str) -> DataFrame:
     """Every school name the reseller has in any month, every day of the month, gaps as 0.
 
-    One aggregation over the reseller's rows gives both the full list of schools and the
-    month's cells, so no cross join of schools with days is needed.
+    The school list reads only the two name columns over all months; the month's cells
+    come from the month's rows alone (the filter reaches the scan). Both have one row per
+    school, so attaching the cells to the list is a small join, and no school is crossed
+    with days.
     """
     n = days_in_month(year, month)
-    rows = daily_usage.filter(scope(reseller=reseller) & F.col("center_name").isNotNull())
-    value = F.when(in_month(year, month), F.col("usage_hours"))
-    return to_matrix(rows, "center_name", value, range(1, n + 1), "double", fill=0.0)
+    schools = daily_usage.filter(scope(reseller=reseller) & F.col("center_name").isNotNull()).select("center_name").distinct()
+    month_rows = daily_usage.filter(in_month(year, month) & scope(reseller=reseller) & F.col("center_name").isNotNull())
+    cells = to_matrix(month_rows, "center_name", F.col("usage_hours"), range(1, n + 1), "double")
+    days = [day_column(d) for d in range(1, n + 1)]
+    dense = schools.join(cells, "center_name", "left")
+    return dense.select("center_name", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in days])
 
 
 def usage_cells(daily_usage: DataFrame, year: int, month: int, reseller: str | None = None, center: str | None = None) -> DataFrame:
