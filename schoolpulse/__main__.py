@@ -2,9 +2,12 @@
 
 Usage::
 
-    spark-submit -m schoolpulse overview.center_overview /data/reporting \\
+    python -m schoolpulse overview.center_overview /data/reporting \\
         --out /data/reports/center_overview --format parquet
 
+    spark-submit --py-files schoolpulse.zip schoolpulse/__main__.py \\
+        overview.center_overview /data/reporting --out /data/reports/center_overview
+
 The first argument names a job as ``<module>.<function>`` of :mod:`schoolpulse.jobs`;
 the second is the folder holding the reporting tables. Without ``--out`` the first rows
 are printed instead.
