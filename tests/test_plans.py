@@ -71,3 +71,14 @@ def test_day_range_prunes_month_partitions_of_a_snapshot(spark, tiny_dir):
     assert "PartitionFilters: [" in text and "(year#" in text.split("PartitionFilters: [")[1].split("]")[0]
     files = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in files
+
+
+def test_roster_distinct_counts_spread_a_school_by_user(spark, tiny_dir):
+    text = plan_text(overview_jobs.center_roster(spark, tiny_dir))
+    exchanges = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
+    assert any("user_id" in line and "center_id" in line for line in exchanges)
+
+
+def test_overview_joins_are_between_per_school_results(spark, tiny_dir):
+    text = plan_text(overview_jobs.center_overview(spark, tiny_dir))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
