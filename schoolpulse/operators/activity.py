@@ -7,6 +7,7 @@ task rather than a skewed shuffle partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -73,3 +74,52 @@ def added_by_center(users: DataFrame, start: date | None, end: date | None) -> D
         F.count_if(known & F.col("is_teacher")).alias("teachers_added"),
         F.count_if(known & F.col("is_student")).alias("students_added"),
     )
+
+
+def activity_rows(usage: DataFrame, logins: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Usage and login rows stacked in one shape: login rows carry null seconds.
+
+    ``extra`` names further columns both inputs have (such as a month key) to keep.
+    """
+    base = ["center_id", "user_role", "year", "month", "day", *extra]
+    u = usage.select(*base, "actual_seconds", F.lit(False).alias("is_login"))
+    lg = logins.select(*base, F.lit(None).cast("long").alias("actual_seconds"), F.lit(True).alias("is_login"))
+    return u.unionByName(lg)
+
+
+def activity_seconds_and_logins(rows: DataFrame, keys: Sequence[str] = ("center_id",)) -> DataFrame:
+    """Per key (default center_id): unrounded seconds (total, teachers, students) of the
+    usage rows and login counts of the login rows; a side without rows leaves its
+    columns null."""
+    usage, login = ~F.col("is_login"), F.col("is_login")
+    return rows.groupBy(*keys).agg(
+        F.sum(F.when(usage, F.col("actual_seconds"))).alias("seconds"),
+        F.sum(F.when(usage, role_seconds(is_teacher()))).alias("teacher_seconds"),
+        F.sum(F.when(usage, role_seconds(is_student()))).alias("student_seconds"),
+        F.sum(F.when(login, F.lit(1))).cast("long").alias("num_logins"),
+        F.sum(F.when(login, F.when(is_teacher(), 1).otherwise(0))).cast("long").alias("teacher_logins"),
+        F.sum(F.when(login, F.when(is_student(), 1).otherwise(0))).cast("long").alias("student_logins"),
+    )
+
+
+def hours_from_seconds(totals: DataFrame, keys: Sequence[str] = ("center_id",)) -> DataFrame:
+    """Round the summed seconds of :func:`activity_seconds_and_logins` to hours."""
+    return totals.select(
+        *keys,
+        to_hours("seconds").alias("hours_spent"),
+        to_hours("teacher_seconds").alias("hours_teachers"),
+        to_hours("student_seconds").alias("hours_students"),
+        *LOGIN_COLUMNS,
+    )
+
+
+def activity_by_center(usage: DataFrame, logins: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Hours and logins per school in the day range, from one aggregation of both tables.
+
+    Equal to :func:`hours_by_center` and :func:`logins_by_center` matched on
+    ``center_id`` (a school with rows in only one table has nulls for the other), but
+    with one shuffle of partial rows instead of two.
+    """
+    in_range = in_day_range(start, end)
+    rows = activity_rows(usage.filter(in_range), logins.filter(in_range))
+    return hours_from_seconds(activity_seconds_and_logins(rows))

@@ -23,10 +23,11 @@ from schoolpulse.operators.activity import (
     ADDED_COLUMNS,
     HOURS_COLUMNS,
     LOGIN_COLUMNS,
+    activity_by_center,
+    activity_rows,
+    activity_seconds_and_logins,
     added_by_center,
-    hours_by_center,
-    logins_by_center,
-    role_seconds,
+    hours_from_seconds,
     seconds_by_center,
 )
 from schoolpulse.operators.roster import ROSTER_COLUMNS, roster
@@ -94,10 +95,8 @@ def center_overview(
         usage = usage.join(centers, "center_id", "left_semi")
         logins = logins.join(centers, "center_id", "left_semi")
         created = created.join(centers, "center_id", "left_semi")
-    joined = (
-        roster_df.join(added_by_center(created, start, end), "center_id", "left")
-        .join(hours_by_center(usage, start, end), "center_id", "left")
-        .join(logins_by_center(logins, start, end), "center_id", "left")
+    joined = roster_df.join(added_by_center(created, start, end), "center_id", "left").join(
+        activity_by_center(usage, logins, start, end), "center_id", "left"
     )
     return joined.select(OVERVIEW_COLUMNS)
 
@@ -125,17 +124,9 @@ def overview_by_month(
             "month_start", F.make_date(F.lit(year), F.col("month"), F.lit(1))
         )
 
-    usage = month_rows(tables.usage_events)
-    hours = usage.groupBy("center_id", "month_start").agg(
-        to_hours(F.sum("actual_seconds")).alias("hours_spent"),
-        to_hours(F.sum(role_seconds(is_teacher()))).alias("hours_teachers"),
-        to_hours(F.sum(role_seconds(is_student()))).alias("hours_students"),
-    )
-    logins = month_rows(tables.login_events).groupBy("center_id", "month_start").agg(
-        F.count(F.lit(1)).alias("num_logins"),
-        F.count_if(is_teacher()).alias("teacher_logins"),
-        F.count_if(is_student()).alias("student_logins"),
-    )
+    keys = ["center_id", "month_start"]
+    rows = activity_rows(month_rows(tables.usage_events), month_rows(tables.login_events), ["month_start"])
+    activity = hours_from_seconds(activity_seconds_and_logins(rows, keys), keys)
     created = users.filter(
         (F.col("user_created_on") >= F.lit(date(year, 1, 1)).cast("timestamp_ntz"))
         & (F.col("user_created_on") < F.lit(date(year + 1, 1, 1)).cast("timestamp_ntz"))
@@ -150,10 +141,7 @@ def overview_by_month(
         F.count_if(known & F.col("is_teacher")).alias("teachers_added"),
         F.count_if(known & F.col("is_student")).alias("students_added"),
     )
-    keys = ["center_id", "month_start"]
-    joined = (
-        roster_months.join(added, keys, "left").join(hours, keys, "left").join(logins, keys, "left")
-    )
+    joined = roster_months.join(added, keys, "left").join(activity, keys, "left")
     return joined.select("month_start", *OVERVIEW_COLUMNS)
 
 
