@@ -42,10 +42,6 @@ def norm(value):
     return value
 
 
-def sort_key(row):
-    return tuple((v is None, str(type(v)), v if not isinstance(v, (list, dict)) else str(v)) for v in row)
-
-
 def normalized(rows) -> list[tuple]:
     out = [tuple(norm(v) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
