@@ -20,3 +20,9 @@ def hours_to_double(hours: Column | str) -> Column:
     """Summed decimal hours as a double, unrounded."""
     h = F.col(hours) if isinstance(hours, str) else hours
     return h.cast("double")
+
+
+def count_or_zero(value: Column | str) -> Column:
+    """A count read leniently: a missing value, or text that is not a number, becomes 0."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(v.try_cast("long"), v.try_cast("double").try_cast("long"), F.lit(0).cast("long"))

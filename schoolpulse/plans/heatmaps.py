@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from schoolpulse.functions.dates import days_in_month
+from schoolpulse.functions.measures import count_or_zero
 from schoolpulse.functions.predicates import in_month, scope
 from schoolpulse.operators.matrix import cell_label, day_cells, day_column, drill_level, to_matrix, with_entity, with_intensity
 
@@ -128,9 +129,7 @@ def heatmap_labels(daily_usage: DataFrame, daily_logins: DataFrame, year: int, m
 def lenient_login_cells(daily_logins: DataFrame, year: int, month: int) -> DataFrame:
     """Reseller login cells of a month, days as stored, where missing counts read as 0."""
     rows = with_entity(daily_logins.filter(in_month(year, month)), "reseller_name")
-    return rows.groupBy("reseller_name", "day").agg(
-        F.coalesce(F.sum("login_count"), F.lit(0).cast("long")).alias("num_logins")
-    )
+    return rows.groupBy("reseller_name", "day").agg(F.sum(count_or_zero("login_count")).alias("num_logins"))
 
 
 def all_month_cells(daily_usage: DataFrame) -> DataFrame:

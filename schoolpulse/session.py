@@ -17,6 +17,12 @@ RECOMMENDED: dict[str, str] = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     # Per-school results are broadcast only when the measured size is below this bound.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    # Shuffle partitions are coalesced or split towards this size, so each reduce task
+    # holds about this much whatever the scale; a partition over the skew threshold is split.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512MB",
+    # Scan splits of large Parquet files.
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",

@@ -39,3 +39,11 @@ def test_hours_round_half_up_exactly(spark):
     df = spark.createDataFrame([(s,) for s in seconds], "s long")
     got = [r[0] for r in df.select(to_hours(F.col("s"))).collect()]
     assert got == [0.3, 0.4, 0.0, 0.1, -0.3, 0.0, None, 1_000_000.1]
+
+
+def test_counts_read_leniently(spark):
+    from schoolpulse.functions.measures import count_or_zero
+
+    # Made-up raw count texts, some of them not numbers.
+    df = spark.createDataFrame([("7",), ("2.0",), ("abc",), (None,), ("",), ("9007199254740993",)], "c string")
+    assert [r[0] for r in df.select(count_or_zero("c")).collect()] == [7, 2, 0, 0, 0, 9007199254740993]
