@@ -16,9 +16,20 @@ from pyspark.sql import types as T
 from schoolpulse.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
-def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns from ``df``, cast to the declared types, in order."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def typed(df: DataFrame, schema: T.StructType, collation: str | None = None) -> DataFrame:
+    """Select the schema's columns from ``df``, cast to the declared types, in order.
+
+    With ``collation`` (a Spark collation name such as ``UTF8_LCASE``, which ignores
+    case, or ``UNICODE_CI_AI``, which ignores case and accents) every text column
+    compares, groups and joins under that collation instead of exact byte equality.
+    """
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        if collation and isinstance(f.dataType, T.StringType):
+            c = F.collate(c, collation)
+        cols.append(c.alias(f.name))
+    return df.select(cols)
 
 
 def table_location(path: str, name: str) -> str:
@@ -26,9 +37,9 @@ def table_location(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str, collation: str | None = None) -> DataFrame:
     """Read one reporting table from Parquet under ``path`` with its declared types."""
-    return typed(spark.read.parquet(table_location(path, name)), SCHEMAS[name])
+    return typed(spark.read.parquet(table_location(path, name)), SCHEMAS[name], collation)
 
 
 class Tables:
@@ -36,15 +47,21 @@ class Tables:
 
     Build it from a folder with :func:`load_tables`, or from DataFrames directly
     (``Tables(users=df, ...)``), which is how tests pass small hand-made tables.
+    ``collation`` applies to the frames given directly, as in :func:`typed`.
     """
 
-    def __init__(self, reader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+    def __init__(
+        self,
+        reader: Callable[[str], DataFrame] | None = None,
+        collation: str | None = None,
+        **frames: DataFrame,
+    ):
         unknown = set(frames) - set(TABLE_NAMES)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self._reader = reader
         self._frames: dict[str, DataFrame] = {
-            name: typed(df, SCHEMAS[name]) for name, df in frames.items()
+            name: typed(df, SCHEMAS[name], collation) for name, df in frames.items()
         }
 
     def table(self, name: str) -> DataFrame:
@@ -77,6 +94,10 @@ class Tables:
         return self.table("daily_logins")
 
 
-def load_tables(spark: SparkSession, path: str) -> Tables:
-    """The reporting tables stored as Parquet under ``path``."""
-    return Tables(reader=lambda name: read_table(spark, path, name))
+def load_tables(spark: SparkSession, path: str, collation: str | None = None) -> Tables:
+    """The reporting tables stored as Parquet under ``path``.
+
+    Names and roles match exactly by default; pass ``collation`` to match them the way a
+    case- or accent-insensitive source database would (see :func:`typed`).
+    """
+    return Tables(reader=lambda name: read_table(spark, path, name, collation))
