@@ -149,3 +149,39 @@ def test_deep_pages_use_numbering_and_agree_with_top_k(spark, tied, monkeypatch)
     monkeypatch.setattr(ordering, "TOP_K_ROWS", 5)
     deep = sorted((r["center_id"], r["position"]) for r in grid.grid_page(tied, 2, 10).collect())
     assert sorted(near) == deep
+
+
+WORDS = ["North", "south", "ÉCOLE", "école", "Acme", "acme co", 'a "b"', "Riverside", "12", "0.5"]
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    names=st.lists(st.tuples(st.sampled_from(WORDS), st.sampled_from(WORDS)), min_size=1, max_size=6),
+    terms=st.lists(st.sampled_from(["north", "ACME", "école", "co", "2", '"acme co"', "side", "zzz"]), max_size=3),
+)
+def test_search_matches_brute_force(spark, names, terms):
+    # Made-up school and reseller names; each row gets its own school id.
+    users = b.users(spark, *[{"center_id": i, "user_id": i, "center_name": c, "region_name": r} for i, (c, r) in enumerate(names)])
+    from schoolpulse.plans.overview import center_roster, pad_to_overview
+
+    ov = pad_to_overview(center_roster(users, dt.date(2024, 6, 30)))
+    query = " ".join(terms)
+    got = {r["center_id"] for r in grid.search(ov, query).collect()}
+    rows = {r["center_id"]: r for r in ov.collect()}
+
+    def shown(row, column):
+        value = row[column]
+        if value is None:
+            return ""
+        if isinstance(value, dt.date):
+            return value.isoformat()
+        if isinstance(value, float):
+            return f"{value:.1f}"
+        return str(value)
+
+    want = {
+        cid
+        for cid, row in rows.items()
+        if all(any(term.lower() in shown(row, c).lower() for c in grid.GRID_COLUMNS) for term in search_terms(query))
+    }
+    assert got == want
