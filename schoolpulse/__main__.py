@@ -16,11 +16,14 @@ are printed instead.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 
 from pyspark.sql import SparkSession
 
+from schoolpulse.functions.dates import parse_day
 from schoolpulse.session import builder_with_settings
+from schoolpulse.settings import ReportSettings
 
 FORMATS = ("parquet", "json", "csv")
 
@@ -32,7 +35,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="folder to write the result to (replaced if present)")
     parser.add_argument("--format", choices=FORMATS, default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--start", help="first day of the period, YYYY-MM-DD, or 'open'")
+    parser.add_argument("--end", help="last day of the period, YYYY-MM-DD, or 'open'")
+    parser.add_argument("--as-of", dest="as_of", help="day against which days remaining are counted, YYYY-MM-DD")
+    parser.add_argument("--reseller", help="reseller name for drill-downs and the one-reseller overview")
+    parser.add_argument("--center", help="school name for batch drill-downs")
+    parser.add_argument("--year", type=int, help="year of the heatmap month or of the monthly overview")
+    parser.add_argument("--month", type=int, help="heatmap month, 1 to 12")
+    parser.add_argument("--exclude", action="append", help="reseller to hide from the overview (repeatable)")
     args = parser.parse_args(argv)
+    try:
+        settings = report_settings(args)
+    except ValueError as err:
+        parser.error(str(err))
 
     module_name, _, function_name = args.job.rpartition(".")
     if not module_name:
@@ -40,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(importlib.import_module(f"schoolpulse.jobs.{module_name}"), function_name)
 
     spark = builder_with_settings(SparkSession.builder.appName(f"schoolpulse {args.job}")).getOrCreate()
-    result = job(spark, args.tables)
+    result = job(spark, args.tables, settings)
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
@@ -50,5 +65,24 @@ def main(argv: list[str] | None = None) -> None:
         result.show(args.show, truncate=False)
 
 
+def report_settings(args: argparse.Namespace) -> ReportSettings:
+    """The standard settings with the parameters given on the command line."""
+    changes = {}
+    for name in ("start", "end"):
+        value = getattr(args, name)
+        if value is not None:
+            changes[name] = None if value == "open" else parse_day(value)
+    if args.as_of is not None:
+        changes["as_of"] = parse_day(args.as_of)
+    for name in ("reseller", "center", "year", "month"):
+        if getattr(args, name) is not None:
+            changes[name] = getattr(args, name)
+    if args.exclude is not None:
+        changes["excluded"] = tuple(args.exclude)
+    if "month" in changes and not 1 <= changes["month"] <= 12:
+        raise ValueError("month must be 1 to 12")
+    return dataclasses.replace(ReportSettings(), **changes)
+
+
 if __name__ == "__main__":
     main()
