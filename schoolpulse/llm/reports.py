@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.llm import contamination, language, licenses, personal, quality, simhash, urls
+from schoolpulse.llm import contamination, language, licenses, passages, personal, pieces, quality, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +91,27 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         contaminated().alias("contaminated"),
     )
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without byte strings that stand elsewhere too."""
+    found = passages.remove_repeated_passages(spark, _table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without word sequences that stand elsewhere too."""
+    found = substrings.remove_repeated_words(spark, _table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of vocabulary pieces, a hash of their ids, and the round trip."""
+    found = pieces.encode(_table(spark, folder, "documents"), pieces.load())
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "restored")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +16,11 @@ from schoolpulse.workspace import new_folder
 ROWS_AT_ONCE = 256
 
 
-def map_batches(frame: DataFrame, prepare: Callable[[], Callable[..., Iterable[tuple]]], schema: str) -> DataFrame:
+def map_columns(frame: DataFrame, prepare: Callable[[], Callable[..., Sequence]], schema: str) -> DataFrame:
     """The rows that a function makes of each small batch of ``frame``.
 
     ``prepare`` runs once in each task (to load a model, say) and returns the function,
-    which gets each column as a list and returns any number of output tuples.
+    which gets each column as a list and returns the output columns, as lists or arrays.
     """
     out = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -28,14 +28,23 @@ def map_batches(frame: DataFrame, prepare: Callable[[], Callable[..., Iterable[t
         function = prepare()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                made = list(function(*(c.to_pylist() for c in batch.slice(start, ROWS_AT_ONCE).columns)))
-                if made:
-                    columns = [pa.array(column, field.type) for column, field in zip(zip(*made), out)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=out)
+                made = function(*(c.to_pylist() for c in batch.slice(start, ROWS_AT_ONCE).columns))
+                if len(made) and len(made[0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(made, out)], schema=out)
 
     return frame.mapInArrow(run, schema)
 
 
+def map_batches(frame: DataFrame, prepare: Callable[[], Callable[..., Iterable[tuple]]], schema: str) -> DataFrame:
+    """As :func:`map_columns`, with a function that returns output rows as tuples."""
+
+    def prepare_columns():
+        function = prepare()
+        return lambda *columns: list(zip(*function(*columns)))
+
+    return map_columns(frame, prepare_columns, schema)
+
+
 def flat_map(frame: DataFrame, prepare: Callable[[], Callable[..., Iterable[tuple]]], schema: str) -> DataFrame:
     """As :func:`map_batches`, with a function that gets the column values of one row."""
 
@@ -46,6 +55,27 @@ def flat_map(frame: DataFrame, prepare: Callable[[], Callable[..., Iterable[tupl
     return map_batches(frame, prepare_batch, schema)
 
 
+def edit_batches(frame: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> DataFrame:
+    """``frame`` with each small batch replaced by what a function makes of it.
+
+    The function may drop rows and change values but keeps the columns, so this works for
+    any further columns, whatever their names.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = prepare()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                yield function(batch.slice(start, ROWS_AT_ONCE))
+
+    return frame.mapInArrow(run, frame.schema)
+
+
+def without(frame: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """Rows of ``frame`` whose ``key`` is not in the one column of ``dropped``; null keys stay."""
+    return frame.join(dropped.toDF("dropped_key"), F.col(key) == F.col("dropped_key"), "left_anti")
+
+
 def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     """``frame`` as a Parquet table in the shared folder.
 
@@ -64,3 +94,24 @@ def even_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     """
     share = min(1.0, rows / max(1, frame.count()))
     return frame.where(F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+
+
+def bounded_groups(members: DataFrame, keys: list[str], part: int, spread: str) -> DataFrame:
+    """Rows that share ``keys`` brought together, in groups of bounded size.
+
+    Returns one row for each group of two or more, with the other columns as an array of
+    structs, ``members``. A group of more than ``part`` rows is cut into parts by a hash of
+    the column ``spread``, and every two parts get a row of their own: all pairs of members
+    still meet somewhere, and no task has to hold more than about two parts.
+    """
+    shared = members.groupBy(*keys).count().where("count > 1")
+    parts = F.ceil(F.col("count") / part).cast("int")
+    rest = [c for c in members.columns if c not in keys]
+    return (
+        members.join(shared, keys)
+        .withColumn("own", F.pmod(F.xxhash64(spread), parts).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .groupBy(*keys, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .agg(F.collect_list(F.struct(*rest)).alias("members"))
+        .select(*keys, "members")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.llm.components import smallest_reachable
-from schoolpulse.llm.rows import flat_map, written
+from schoolpulse.llm.rows import bounded_groups, flat_map, written
 
 BITS = 64
 #: Fingerprints compared in one task; a larger bucket is dealt out over pairs of its parts.
@@ -104,18 +104,9 @@ def near_links(groups: DataFrame, max_distance: int = 4, blocks: int = 6, part:
     keyed = groups.select("print", "node", F.explode(masks).alias("mask")).select(
         "print", "node", F.col("mask.i").alias("i"), F.col("print").bitwiseAND(F.col("mask.m")).alias("bits")
     )
-    shared = keyed.groupBy("i", "bits").count().where("count > 1")
-    parts = F.ceil(F.col("count") / part).cast("int")
-    own = F.pmod(F.xxhash64("print"), parts).cast("int")
-    members = (
-        keyed.join(shared, ["i", "bits"])
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .groupBy("i", "bits", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list("print").alias("prints"), F.collect_list("node").alias("nodes"))
-    )
+    buckets = bounded_groups(keyed, ["i", "bits"], part, spread="print")
     return flat_map(
-        members.select("prints", "nodes"),
+        buckets.select("members.print", "members.node"),
         lambda: lambda prints, nodes: _stars(prints, nodes, max_distance),
         "node long, link long",
     )
