@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from schoolpulse.llm.rows import written
 
 
-def _to_smallest_neighbour(links: DataFrame) -> DataFrame:
+def _to_smallest_neighbour(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour (or itself)."""
-    both = links.select("node", "link").union(links.select(F.col("link"), F.col("node"))).distinct()
-    smallest = both.groupBy("node").agg(F.least(F.min("link"), F.col("node")).alias("least"))
-    larger = both.where("link > node").join(smallest, "node").select(F.col("link").alias("node"), F.col("least").alias("link"))
-    return larger.distinct()
+    both = links.select("node", "link").union(links.select(F.col("link"), F.col("node")))
+    # Stored minima let Spark split the many links of a hot node in the join.
+    smallest = written(spark, both.groupBy("node").agg(F.least(F.min("link"), F.col("node")).alias("least")), "smallest")
+    larger = both.where("link > node").join(smallest, "node")
+    return larger.select(F.col("link").alias("node"), F.col("least").alias("link")).distinct()
 
 
-def _to_smallest_parent(links: DataFrame) -> DataFrame:
+def _to_smallest_parent(spark: SparkSession, links: DataFrame) -> DataFrame:
     """Tie each node and its other smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("node").agg(F.min("link").alias("least"))
+    smallest = written(spark, links.groupBy("node").agg(F.min("link").alias("least")), "smallest")
     others = links.join(smallest, "node").where("link > least").select(F.col("link").alias("node"), F.col("least").alias("link"))
     return others.union(smallest.select("node", F.col("least").alias("link"))).distinct()
 
@@ -44,4 +45,5 @@ def smallest_reachable(spark: SparkSession, links: DataFrame) -> DataFrame:
         if seen == totals or not seen[0]:
             return now.select("node", F.col("link").alias("component"))
         totals = seen
-        now = written(spark, _to_smallest_parent(_to_smallest_neighbour(now)), "links")
+        to_neighbour = written(spark, _to_smallest_neighbour(spark, now), "links")
+        now = written(spark, _to_smallest_parent(spark, to_neighbour), "links")

@@ -117,7 +117,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
         ]
 
     rows = map_batches(sample.select("key", "text", "lang"), prepare, "key string, lang string, grams array<int>").collect()
-    return fit([(row.lang, row.grams) for row in sorted(rows, key=lambda row: (row.key, row.lang))])
+    return fit([(row.lang, row.grams) for row in sorted(rows, key=lambda row: (str(row.key), row.lang))])
 
 
 def predict_language(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

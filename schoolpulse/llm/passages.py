@@ -91,7 +91,8 @@ def remove_repeated_passages(
     the corpus, the same document included. Strings are judged on the input and never cross
     documents. ``spans`` are the maximal removed runs as (start, end) bytes, ``kept`` is what
     remains, which may cut a character in two. Null and empty texts have no bytes. Rows that
-    repeat a document with its id count as copies of each other.
+    repeat a document with its id count as copies of each other; rows
+    without an id stay whole and count for no other row.
     """
     texts = docs.selectExpr(f"`{doc_id}` as doc_id", f"`{text}` as text")
     runs = repeated_windows(

@@ -203,7 +203,7 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Model:
 
     schema = "key string, own array<struct<start: int, end: int, key: string, features: array<string>, label: int>>"
     rows = flat_map(sample, prepare, schema).collect()
-    return fit([[Mention(m[0], m[1], m[2], tuple(m[3]), m[4]) for m in row.own] for row in sorted(rows)])
+    return fit([[Mention(m[0], m[1], m[2], tuple(m[3]), m[4]) for m in row.own] for row in sorted(rows, key=lambda row: row.key)])
 
 
 def find(text: str | None, model: Model) -> tuple[list[Span], list[Span]]:

@@ -99,7 +99,7 @@ def repeated_windows(
     ``texts`` has the columns (doc_id, text). ``symbols`` turns a text into an array of
     64-bit symbols, ``cut`` into a function that returns the bytes of a block by its first
     and last symbol, and ``decide`` compares the differing blocks of one core. ``runs`` holds
-    (first, last) window starts.
+    (first, last) window starts. Texts without an id are left out.
     """
 
     def prepare():
@@ -111,9 +111,10 @@ def repeated_windows(
         return found
 
     schema = "doc_id long, first int, windows int, lead int, key long, whole long"
-    every = written(spark, map_columns(texts, prepare, schema), "blocks")
+    every = written(spark, map_columns(texts.where("doc_id is not null"), prepare, schema), "blocks")
     keys = every.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ")).where("n > 1").drop("n")
-    shared = written(spark, every.join(keys, "key"), "shared-blocks")
+    # A table of its own lets Spark split the rows of a hot core in the join.
+    shared = written(spark, every.join(written(spark, keys, "shared-cores"), "key"), "shared-blocks")
 
     # One block stands for all its copies.
     differing = shared.where("differ")

@@ -73,7 +73,7 @@ def edit_batches(frame: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatc
 
 def without(frame: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """Rows of ``frame`` whose ``key`` is not in the one column of ``dropped``; null keys stay."""
-    return frame.join(dropped.toDF("dropped_key"), F.col(key) == F.col("dropped_key"), "left_anti")
+    return frame.join(dropped.toDF(key), key, "left_anti")
 
 
 def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
@@ -104,7 +104,10 @@ def bounded_groups(members: DataFrame, keys: list[str], part: int, spread: str)
     the column ``spread``, and every two parts get a row of their own: all pairs of members
     still meet somewhere, and no task has to hold more than about two parts.
     """
-    shared = members.groupBy(*keys).count().where("count > 1")
+    spark = members.sparkSession
+    members = written(spark, members, "members")
+    # Counted into a table of its own, so that Spark can split the rows of a hot group in the join.
+    shared = written(spark, members.groupBy(*keys).count().where("count > 1"), "shared-keys")
     parts = F.ceil(F.col("count") / part).cast("int")
     rest = [c for c in members.columns if c not in keys]
     return (

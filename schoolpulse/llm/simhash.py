@@ -127,10 +127,11 @@ def near_duplicates(
     ``component_id`` is the smallest doc_id reachable over links, the document's own
     included. Equal fingerprints collapse to one before any comparison. Documents with
     null or empty text share fingerprint 0 and link like any other; repeated rows stay
-    repeated; other columns are ignored; no rows give no rows.
+    repeated; a row without an id gets the group of the others with its fingerprint, or
+    null; other columns are ignored; no rows give no rows.
     """
     prints = written(spark, fingerprints(docs, shingle, doc_id, text), "fingerprints")
     groups = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
-    found = smallest_reachable(spark, near_links(groups, max_distance, blocks))
+    found = smallest_reachable(spark, near_links(groups.where("node is not null"), max_distance, blocks))
     labels = groups.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     return prints.join(labels, "print").select("doc_id", "print", "component_id")

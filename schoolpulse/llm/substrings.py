@@ -69,7 +69,8 @@ def remove_repeated_words(
     the corpus, the same document included. Windows are judged on the input and never cross
     documents. Words are split at ASCII white space; ``kept`` holds the others, joined by
     single spaces. Null and empty texts have no words. Rows that repeat a document with its id
-    count as copies of each other.
+    count as copies of each other; rows
+    without an id stay whole and count for no other row.
     """
     texts = docs.selectExpr(f"`{doc_id}` as doc_id", f"`{text}` as text")
     runs = repeated_windows(spark, texts, width, core, _hashes, _cutter, lambda members: parse_blocks(members, width))
