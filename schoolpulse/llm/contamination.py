@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from schoolpulse.llm.rows import written
 
 WINDOW_WORDS = 13
-#: Tables of up to this many rows are broadcast; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 200_000
+#: Tables of up to this many values are broadcast; larger ones are joined by a shuffle.
+BROADCAST_VALUES = 500_000
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -24,9 +24,9 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(low, _NO_WORD), "")
 
 
-def _small(frame: DataFrame) -> DataFrame:
-    """Broadcast a stored table if it is small."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+def _small(frame: DataFrame, values: Column) -> DataFrame:
+    """Broadcast a stored table if the ``values`` of its rows add up to few."""
+    return F.broadcast(frame) if (frame.agg(F.sum(values)).first()[0] or 0) <= BROADCAST_VALUES else frame
 
 
 def item_windows(items: DataFrame, width: int, item_id: str, text: str) -> DataFrame:
@@ -62,7 +62,7 @@ def benchmark_hits(
     windows = written(spark, item_windows(items, width, item_id, item_text), "windows")
 
     vocabulary = written(spark, windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
-    frequency = texts.select(F.explode("words").alias("word")).join(_small(vocabulary), "word").groupBy("word").count()
+    frequency = texts.select(F.explode("words").alias("word")).join(_small(vocabulary, F.lit(1)), "word").groupBy("word").count()
     # A window's rarest word; a window with a word that no document has can't occur.
     ranked = windows.select("window", "items", F.explode("window").alias("word")).join(frequency, "word", "left")
     prefix = ranked.groupBy("window", "items").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word")).alias("rarest"))
@@ -79,7 +79,7 @@ def benchmark_hits(
 
     places = (
         texts.select("doc_id", "n_words", F.posexplode("words").alias("at", "word"))
-        .join(_small(tokens), "word")
+        .join(_small(tokens, F.size("window") + F.size("items")), "word")
         .withColumn("start", F.col("at") - F.col("offset"))
         .where((F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("n_words")))
         .select("doc_id", F.struct("start", "window", "items").alias("place"))
@@ -89,7 +89,7 @@ def benchmark_hits(
     found = F.filter("places", lambda p: F.slice("words", p.start + 1, F.size(p.window)) == p.window)
     covered = F.transform("found", lambda p: F.sequence(p.start, p.start + F.size(p.window) - 1))
     checked = (
-        texts.join(_small(suspects), "doc_id", "left")
+        texts.join(suspects, "doc_id", "left")
         .select("doc_id", "n_words", F.coalesce(found, F.array()).alias("found"))
         .select(
             "doc_id",

@@ -13,8 +13,8 @@ from schoolpulse.llm.rows import map_batches
 
 #: N-grams of one to this many characters are hashed into so many columns.
 MAX_N, COLUMN_BITS = 3, 18
-#: Bounds of the labelled rows a model is fitted on, per language.
-TRAIN_ROWS, LANDMARKS = 300, 48
+#: Bounds of the labelled rows a model is fitted on: per language, and of languages.
+TRAIN_ROWS, LANDMARKS, MAX_LANGUAGES = 300, 48, 200
 RIDGE = 1e-2
 UNKNOWN = "und"
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -102,13 +102,14 @@ def fit(rows: list[tuple[str, list[int]]]) -> Model:
 
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
-    """A model from at most about ``TRAIN_ROWS`` whole texts of each language of ``lang``.
+    """A model from about ``TRAIN_ROWS`` whole texts of each of the commonest languages in ``lang``.
 
     The rows are chosen by a hash of their id. Only their n-gram columns reach Spark's driver.
     """
     known = docs.where(F.col(lang).isNotNull()).select(F.col(doc_id).cast("string").alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    shares = known.groupBy("lang").agg((F.lit(TRAIN_ROWS * 1_000_000) / F.count("*")).alias("share"))
-    sample = known.join(shares, "lang").where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share"))
+    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    shares = counts.select("lang", (F.lit(TRAIN_ROWS * 1_000_000) / F.col("count")).alias("share"))
+    sample = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.col("share"))
 
     def prepare():
         alphabet = Alphabet()

@@ -27,7 +27,7 @@ from schoolpulse.llm.rows import flat_map
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Encoded words kept by a task, and the longest stretch looked up as one word.
-CACHED_WORDS, LONGEST_CACHED = 200_000, 64
+CACHED_WORDS, LONGEST_CACHED = 150_000, 64
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ class Transducer:
         # No piece goes on after a word's end, so the words between marks have paths of their own.
         apart = not any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.pieces)
         self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if apart else r"(?s).+").findall
-        self.apart = lru_cache(500_000)(self._apart)
+        self.apart = lru_cache(CACHED_WORDS)(self._apart)
         self.cached = lru_cache(CACHED_WORDS)(self.shortest_path)
         self.written = {i: piece.replace(MARK, " ").encode("utf-8", "surrogatepass") for piece, (i, _) in self.pieces.items()}
         self.written |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from schoolpulse.workspace import new_folder
 
 #: Rows turned into Python objects at a time, so that long texts don't pile up in a worker.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 128
 
 
 def map_columns(frame: DataFrame, prepare: Callable[[], Callable[..., Sequence]], schema: str) -> DataFrame:

@@ -110,9 +110,9 @@ def test_url_rules_and_words(spark):
     assert len(got) == 22
 
 
-@pytest.mark.parametrize("limit", [200_000, 0])
+@pytest.mark.parametrize("limit", [500_000, 0])
 def test_benchmark_hits_equal_brute_force(spark, limit, monkeypatch):
-    monkeypatch.setattr(contamination, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(contamination, "BROADCAST_VALUES", limit)
     pick = random.Random(2)
     items = [None, "", "Zed", "a b c d e", "a b c d e f g", "b c d e f x"]
     texts = [None, "", "zed! ZED"] + [" ".join(pick.choices("aBcdefgx", k=4)) + pick.choice([" a b c d e f", "-B,c,d,E,f,x"]) for _ in range(30)]
