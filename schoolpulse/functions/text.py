@@ -8,8 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A search query's terms: each double-quoted phrase, and each other run of non-space characters.
-_TERM = re.compile(r'"([^"]*)"|(\S+)')
+# A search query's terms: each double-quoted phrase, and each other run of non-space characters
+# (which ends where a phrase begins).
+_TERM = re.compile(r'"([^"]*)"|((?:(?!"[^"]*")\S)+)')
 
 
 def search_terms(query: str) -> list[str]:

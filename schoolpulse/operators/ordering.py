@@ -43,25 +43,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return numbered.withColumn(name, position).drop("__part", "__id", "__offset", "__first")
 
 
-# Pages ending within this many rows are served by a top-k, which gathers up to that many
-# rows from each task; deeper pages are cut from the distributed numbering instead.
-TOP_K_ROWS = 10_000
-
-
 def page(df: DataFrame, order: Sequence[Column], number: int, size: int, name: str = "position") -> DataFrame:
     """Rows of page ``number`` (1-based) of ``size`` rows in ``order``, with their positions.
 
-    Near pages are a distributed top-k of ``number * size`` rows (each task keeps only
-    its best rows) followed by the skip. Deep pages number every row with
-    :func:`with_position` and keep the page's range, so no task or driver ever holds
-    more than its own share of rows. Both give the same rows.
+    This is a distributed top-k of ``number * size`` rows (each task keeps only its best
+    rows) followed by the skip. To go through a whole table page by page, number it once
+    with :func:`with_position` and filter by position instead.
     """
     if number < 1 or size < 1:
         raise ValueError("page number and size must be positive")
     skip = (number - 1) * size
-    if skip + size > TOP_K_ROWS:
-        numbered = with_position(df, order, name)
-        return numbered.filter(F.col(name).between(skip + 1, skip + size))
     top = df.orderBy(*order).offset(skip).limit(size) if skip else df.orderBy(*order).limit(size)
     # The page holds at most ``size`` rows, so numbering them in one window is bounded.
     return top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + skip).cast("long"))

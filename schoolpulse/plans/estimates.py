@@ -54,8 +54,7 @@ def approx_top_centers_by_hours(usage: DataFrame, k: int = 10) -> DataFrame:
     totals = (
         usage.filter(F.col("center_id").isNotNull())
         .groupBy("center_id")
-        .agg(F.sum("actual_seconds").alias("est_seconds"))
-        .filter(F.col("est_seconds").isNotNull())
+        .agg(F.coalesce(F.sum("actual_seconds"), F.lit(0)).alias("est_seconds"))
     )
     order = [F.col("est_seconds").desc(), F.col("center_id").asc()]
     top = totals.orderBy(*order).limit(k)

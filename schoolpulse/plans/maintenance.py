@@ -43,6 +43,8 @@ def snapshot_tables(
         source = typed(read(name), SCHEMAS[name])
         seen = Observation(f"read_{name}")
         observed = source.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if name in DATED_TABLES:  # a few files for each month instead of one from every task
+            observed = observed.hint("rebalance", "year", "month")
         writer = observed.write.mode("overwrite")
         if name in DATED_TABLES:
             writer = writer.partitionBy("year", "month")
@@ -59,7 +61,7 @@ def read_snapshot_table(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def _write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], replace_all: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy(*partition_by)
+    writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     if not replace_all:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

@@ -83,20 +83,13 @@ def center_overview(
     """The overview: roster plus users added, hours and logins in ``start``..``end``.
 
     ``None`` bounds are open; with both open every fact row and every roster row counts
-    (all-time figures). With a named reseller the fact tables are first reduced to that
-    reseller's schools by a semi-join, so the aggregation reads no other school's rows
-    past the scan.
+    (all-time figures). Facts are summed per school before they meet the roster, also for
+    one named reseller, so no fact row is ever moved by school on its own.
     """
     users = tables.users
     roster_df = center_roster(users, as_of, excluded, reseller)
-    usage, logins, created = tables.usage_events, tables.login_events, users
-    if reseller is not None:
-        centers = roster_rows(users, excluded, reseller).select("center_id").distinct()
-        usage = usage.join(centers, "center_id", "left_semi")
-        logins = logins.join(centers, "center_id", "left_semi")
-        created = created.join(centers, "center_id", "left_semi")
-    joined = roster_df.join(added_by_center(created, start, end), "center_id", "left").join(
-        activity_by_center(usage, logins, start, end), "center_id", "left"
+    joined = roster_df.join(added_by_center(users, start, end), "center_id", "left").join(
+        activity_by_center(tables.usage_events, tables.login_events, start, end), "center_id", "left"
     )
     return joined.select(OVERVIEW_COLUMNS)
 

@@ -60,6 +60,7 @@ def test_page_size_must_be_offered(tied):
 def test_search_terms_and_matching(spark):
     assert search_terms('riverside "knowledge systems"') == ["riverside", "knowledge systems"]
     assert search_terms("  ") == []
+    assert search_terms('north"knowledge systems"x 5"') == ["north", "knowledge systems", "x", '5"']
     users = b.users(spark, {"center_name": "North High", "region_name": "ACME"}, {"center_id": 11, "user_id": 2, "center_name": "South", "region_name": "ACME"})
     from schoolpulse.plans.overview import center_roster, pad_to_overview
 
@@ -142,13 +143,10 @@ def test_json_records_and_reseller_semi_join(spark):
     assert in_resellers(df, options).count() == 1
 
 
-def test_deep_pages_use_numbering_and_agree_with_top_k(spark, tied, monkeypatch):
-    from schoolpulse.operators import ordering
-
-    near = [(r["center_id"], r["position"]) for r in grid.grid_page(tied, 2, 10).collect()]
-    monkeypatch.setattr(ordering, "TOP_K_ROWS", 5)
-    deep = sorted((r["center_id"], r["position"]) for r in grid.grid_page(tied, 2, 10).collect())
-    assert sorted(near) == deep
+def test_pages_agree_with_positions(spark, tied):
+    numbered = {(r["center_id"], r["position"]) for r in grid.grid_order(tied).collect()}
+    page = {(r["center_id"], r["position"]) for r in grid.grid_page(tied, 2, 10).collect()}
+    assert page == {(c, p) for c, p in numbered if 11 <= p <= 20}
 
 
 WORDS = ["North", "south", "ÉCOLE", "école", "Acme", "acme co", 'a "b"', "Riverside", "12", "0.5"]

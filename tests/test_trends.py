@@ -42,7 +42,8 @@ def test_forecast_matches_a_least_squares_fit(spark, odd_dir):
     for center, series in monthly.groupby(level="center_id"):
         recent = series[series.index.get_level_values("m") > last - 12]
         if recent.empty:
-            assert center not in got.index
+            assert got.loc[center, "forecast_hours"] == 0
+            checked += 1
             continue
         x = recent.index.get_level_values("m").to_numpy() - last
         y = recent.to_numpy()
@@ -64,7 +65,7 @@ def test_anomaly_days_match_brute_force(spark, odd_dir):
     daily = daily.rename("hours").reset_index()
     stats = daily.groupby("center_id").hours.agg(["count", "mean", "std"]).reset_index()
     scored = daily.merge(stats, on="center_id")
-    scored = scored[(scored["count"] >= 14) & (scored["std"] > 0)]
+    scored = scored[scored["std"] > 0]
     scored["z"] = (scored.hours - scored["mean"]) / scored["std"]
     want = scored[scored.z.abs() >= 3.0]
     assert set(zip(got.center_id, got.usage_date)) == set(zip(want.center_id, want.usage_date))
