@@ -66,12 +66,12 @@ class Transducer:
         # No piece goes on after a word's end, so the words between marks have paths of their own.
         apart = not any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.pieces)
         self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if apart else r"(?s).+").findall
-        self.apart = lru_cache(CACHED_WORDS)(self._apart)
+        self.known: dict[tuple[str, str], bool] = {}
         self.cached = lru_cache(CACHED_WORDS)(self.shortest_path)
         self.written = {i: piece.replace(MARK, " ").encode("utf-8", "surrogatepass") for piece, (i, _) in self.pieces.items()}
         self.written |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
-    def _apart(self, left: str, right: str) -> bool:
+    def apart(self, left: str, right: str) -> bool:
         """Whether merging the letters of two pieces ends with just these two."""
         parts = [*left, *right]
         while len(parts) > 1:
@@ -81,14 +81,21 @@ class Transducer:
                 break
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        if len(self.known) >= CACHED_WORDS:
+            self.known.clear()
+        self.known[left, right] = parts == [left, right]
+        return self.known[left, right]
 
     def _ids(self, word: str, ends: list[int]) -> bytes:
         """The ids of the arcs between positions; a stretch that is no piece goes by its bytes."""
         ids: list[int] = []
-        for start, end in zip([0, *ends], ends):
-            own = self.pieces.get(word[start:end])
-            ids += [own[0]] if own else [self.byte_ids[b] for b in word[start:end].encode("utf-8", "surrogatepass")]
+        start, pieces = 0, self.pieces
+        for end in ends:
+            if own := pieces.get(word[start:end]):
+                ids.append(own[0])
+            else:
+                ids += [self.byte_ids[b] for b in word[start:end].encode("utf-8", "surrogatepass")]
+            start = end
         return array("i", ids).tobytes()
 
     def _lightest(self, word: str) -> list[int]:
@@ -114,14 +121,19 @@ class Transducer:
         Each position has at most one finite path from the start, so a walk that takes the
         longest piece first and steps back at dead ends reaches no position twice.
         """
-        size, pieces, apart, reach = len(word), self.pieces, self.apart, self.reach
+        size, pieces, known, reach = len(word), self.pieces, self.known, self.reach
         ends: list[int] = []
         at, last, end = 0, "", min(size, reach.get(word[:2], 1))
         while at < size:
             while end > at:
                 piece = word[at:end]
                 if piece in pieces:
-                    if not last or apart(last, piece):
+                    if not last:
+                        break
+                    apart = known.get((last, piece))
+                    if apart is None:
+                        apart = self.apart(last, piece)
+                    if apart:
                         break
                 elif end == at + 1:  # a character outside the vocabulary: its bytes
                     piece = ""
