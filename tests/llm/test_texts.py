@@ -33,9 +33,9 @@ def test_pieces_equal_the_library(spark):
 
 
 def test_unigram_vocabulary_takes_the_lightest_path():
-    vocabulary = pieces.Vocabulary(tuple((p, i, s) for i, (p, s) in enumerate({"▁": -2.0, "a": -3.0, "b": -3.0, "ab": -3.5, "▁a": -2.5, "ba": -9.0}.items())), tuple(range(300, 556)), False)
+    vocabulary = pieces.Vocabulary(tuple((p, i, s) for i, (p, s) in enumerate({"▁": -2.0, "a": -3.0, "b": -3.0, "ab": -3.0, "▁a": -2.5, "ba": -9.0}.items())), tuple(range(300, 556)), False)
     transducer = pieces.Transducer(vocabulary)
-    assert transducer.encode("ab").tolist() == [4, 2] or transducer.encode("ab").tolist() == [0, 3]
+    assert transducer.encode("ab").tolist() == [0, 3]
     assert transducer.encode("c").tolist() == [0, 300 + ord("c")]
 
 
@@ -91,10 +91,9 @@ def test_quality_figures():
     assert quality.judge("a b c x a b c\nfoo é#\n \nfoo é#", compress)[:6] == (11, 17, 2, 1, 6, True)
     pick = random.Random(1)
     prose = " ".join("".join(pick.choices("etaoinshr", k=pick.randint(2, 9))) for _ in range(400))
-    noise = " ".join("".join(chr(pick.randint(33, 0x2FFF)) for _ in range(9)) for _ in range(400))
     table = " ".join(f"row {i:05d}" for i in range(3000))
     assert [quality.judge(t, compress)[5:7] for t in (None, prose, table)] == [(True, False), (False, True), (False, False)]
-    assert not quality.in_band(50_000, 1.01) and noise
+    assert not quality.in_band(50_000, 1.01)
 
 
 def test_url_rules_and_words(spark):
