@@ -43,6 +43,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--year", type=int, help="year of the heatmap month or of the monthly overview")
     parser.add_argument("--month", type=int, help="heatmap month, 1 to 12")
     parser.add_argument("--exclude", action="append", help="reseller to hide from the overview (repeatable)")
+    parser.add_argument("--search", help="grid search: words and double-quoted phrases")
+    parser.add_argument("--active-only", dest="active_only", action="store_true", default=None, help="only schools whose session has not ended")
+    parser.add_argument("--sort", action="append", help="grid column to sort by, with ':desc' for descending (repeatable)")
+    parser.add_argument("--page", type=int, help="grid page to return; all pages unless given")
+    parser.add_argument("--page-size", dest="page_size", type=int, help="rows on a grid page")
+    parser.add_argument("--collation", help="Spark collation that names and roles match under, e.g. UNICODE_CI_AI")
+    parser.add_argument("--folder", help="where jobs that write files themselves put them")
     args = parser.parse_args(argv)
     try:
         settings = report_settings(args)
@@ -66,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
 
 
 def report_settings(args: argparse.Namespace) -> ReportSettings:
-    """The standard settings with the parameters given on the command line."""
+    """The default settings with the parameters given on the command line."""
     changes = {}
     for name in ("start", "end"):
         value = getattr(args, name)
@@ -74,11 +81,14 @@ def report_settings(args: argparse.Namespace) -> ReportSettings:
             changes[name] = None if value == "open" else parse_day(value)
     if args.as_of is not None:
         changes["as_of"] = parse_day(args.as_of)
-    for name in ("reseller", "center", "year", "month"):
+    for name in ("reseller", "center", "year", "month", "search", "active_only", "page", "page_size", "collation", "folder"):
         if getattr(args, name) is not None:
             changes[name] = getattr(args, name)
     if args.exclude is not None:
         changes["excluded"] = tuple(args.exclude)
+    if args.sort is not None:
+        keys = [key.partition(":") for key in args.sort]
+        changes["sort"] = tuple((column, direction != "desc") for column, _, direction in keys)
     if "month" in changes and not 1 <= changes["month"] <= 12:
         raise ValueError("month must be 1 to 12")
     return dataclasses.replace(ReportSettings(), **changes)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from schoolpulse.jobs import overview as overview_jobs
-from schoolpulse.plans import grid
+from schoolpulse.jobs import sqltext as q
+from schoolpulse.plans import grid, publishing
 from schoolpulse.plans import maintenance as plans
-from schoolpulse.settings import ReportSettings
+from schoolpulse.plans.overview import reseller_followup as reseller_schools
+from schoolpulse.settings import STANDARD, ReportSettings
 from schoolpulse.sources import sinks
-from schoolpulse.sources.tables import read_table
+from schoolpulse.sources.tables import load_tables, read_table
 from schoolpulse.workspace import new_folder
 
-STANDARD = ReportSettings()
 
 
 def overview_json_export(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
@@ -29,11 +33,49 @@ def overview_json_export(spark: SparkSession, path: str, settings: ReportSetting
 
 
 def overview_csv_export(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
-    """Export the standard overview grid as CSV (titled columns, all fields quoted) and read it back."""
-    out = new_folder(spark, "overview-csv")
+    """Export the overview grid as CSV, in the settings' sort order and named for the as-of day, and read it back."""
+    out = settings.folder or new_folder(spark, "overview-csv")
     overview = overview_jobs.center_overview(spark, path, settings)
-    sinks.export_csv(grid.titled(overview), out)
-    return sinks.read_csv_export(spark, out)
+    order = grid.multi_sort_order(list(settings.sort)) if settings.sort else None
+    return sinks.read_csv_export(spark, grid.export_grid(overview, out, settings.as_of, order))
+
+
+# The period that the dashboard opens with.
+DASHBOARD = replace(STANDARD, start=date(2023, 1, 1))
+
+
+def publish_dashboard(spark: SparkSession, path: str, settings: ReportSettings = DASHBOARD) -> DataFrame:
+    """Write everything the dashboard shows by default as one set that readers see at once.
+
+    The overview ends on the as-of day and the heatmaps show its month. Run it with the same
+    ``folder`` each night: :func:`schoolpulse.plans.publishing.published` reads the newest set.
+    """
+    tables = load_tables(spark, path, settings.collation)
+    datasets = publishing.dashboard_datasets(tables, settings.start, settings.as_of, settings.excluded)
+    return publishing.publish(spark, datasets, settings.folder or new_folder(spark, "dashboard"))
+
+
+def reseller_followup(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Write each reseller a list of its schools that are idle, ending soon or over a seat limit."""
+    s = settings
+    rows = reseller_schools(load_tables(spark, path, s.collation), s.start, s.end, s.as_of, excluded=s.excluded)
+    out = f"{s.folder}/followup-{s.as_of}" if s.folder else new_folder(spark, "followup")
+    return publishing.write_by_reseller(rows, out)
+
+
+RESELLER_FOLLOWUP_SQL = f"""WITH {q.roster_cte(STANDARD.as_of, q.allowed_where(STANDARD.excluded))},
+active AS (
+  SELECT center_id FROM usage_events WHERE {q.day_range(STANDARD.start, STANDARD.end)}
+  UNION SELECT center_id FROM login_events WHERE {q.day_range(STANDARD.start, STANDARD.end)}
+),
+judged AS (
+  SELECT region_id, center_id, region_name, center_name, days_remaining,
+    NOT EXISTS (SELECT 1 FROM active a WHERE a.center_id = r.center_id) AS inactive,
+    coalesce(days_remaining BETWEEN 0 AND 90, false) AS ending_soon,
+    regd_teachers > trainer_limit AS teachers_over, regd_students > student_limit AS students_over
+  FROM roster r
+)
+SELECT * FROM judged WHERE inactive OR ending_soon OR teachers_over OR students_over"""
 
 
 def snapshot_from_database(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:

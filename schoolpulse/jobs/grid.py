@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from schoolpulse.jobs import overview as overview_jobs
 from schoolpulse.jobs.sqltext import allowed_where, overview_cte, quote
 from schoolpulse.functions.text import search_terms
 from schoolpulse.plans import grid as plans
-from schoolpulse.settings import ReportSettings
+from schoolpulse.plans.overview import center_overview
+from schoolpulse.settings import STANDARD, ReportSettings
+from schoolpulse.sources.tables import load_tables
 
-STANDARD = ReportSettings()
 _S = STANDARD
 
 # The standard grid interactions.
@@ -117,6 +120,26 @@ GRID_INFO_SQL = f"""SELECT total, matching,
 FROM ({_GRID_COUNTS_SQL})"""
 
 
+# A grid user's request: a search among active schools, busiest first.
+REQUEST = replace(STANDARD, reseller=None, search="school", active_only=True, sort=(("num_logins", False), ("center_name", True)))
+
+
+def grid_request(spark: SparkSession, path: str, settings: ReportSettings = REQUEST) -> DataFrame:
+    """The overview as a grid user asks for it: searched, filtered, sorted and paged."""
+    s = settings
+    tables = load_tables(spark, path, s.collation)
+    rows = center_overview(tables, s.start, s.end, s.as_of, s.excluded, s.reseller)
+    return plans.grid_request(rows, s.search, s.active_only, s.sort, s.page_size, s.page)
+
+
+GRID_REQUEST_SQL = (
+    _OVERVIEW
+    + f"""SELECT *, CAST(row_number() OVER (ORDER BY num_logins DESC NULLS LAST, {_NAME_ORDER}) AS BIGINT) AS position,
+  CAST((position + 9) // 10 AS BIGINT) AS page
+FROM overview WHERE days_remaining >= 0 AND {_search_sql(REQUEST.search)}"""
+)
+
+
 def grid_compact(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The overview in the earlier 17-column layout."""
     return plans.compact(_overview(spark, path, settings))

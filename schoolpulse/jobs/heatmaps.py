@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from schoolpulse.functions.dates import days_in_month
 from schoolpulse.jobs.sqltext import quote
 from schoolpulse.plans import heatmaps as plans
-from schoolpulse.settings import ReportSettings
+from schoolpulse.settings import STANDARD, ReportSettings
 from schoolpulse.sources.tables import load_tables
 
-STANDARD = ReportSettings()
 _S = STANDARD
 _N = days_in_month(_S.year, _S.month)
 _MONTH = f"year = {_S.year} AND month = {_S.month}"
@@ -32,7 +31,7 @@ _CENTER = f"center_name = {quote(_S.center)}"
 
 def usage_heatmap_reseller(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Hours per reseller and day of the standard month."""
-    return plans.usage_heatmap(load_tables(spark, path).daily_usage, settings.year, settings.month)
+    return plans.usage_heatmap(load_tables(spark, path, settings.collation).daily_usage, settings.year, settings.month)
 
 
 USAGE_HEATMAP_RESELLER_SQL = _matrix_sql("daily_usage", "usage_hours", "DOUBLE", "reseller_name", "region_name", "TRUE")
@@ -40,7 +39,7 @@ USAGE_HEATMAP_RESELLER_SQL = _matrix_sql("daily_usage", "usage_hours", "DOUBLE",
 
 def usage_heatmap_center(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Hours per school name and day of the standard month, for the standard reseller."""
-    return plans.usage_heatmap(load_tables(spark, path).daily_usage, settings.year, settings.month, settings.reseller)
+    return plans.usage_heatmap(load_tables(spark, path, settings.collation).daily_usage, settings.year, settings.month, settings.reseller)
 
 
 USAGE_HEATMAP_CENTER_SQL = _matrix_sql("daily_usage", "usage_hours", "DOUBLE", "center_name", "center_name", _RESELLER)
@@ -49,7 +48,7 @@ USAGE_HEATMAP_CENTER_SQL = _matrix_sql("daily_usage", "usage_hours", "DOUBLE", "
 def usage_heatmap_batch(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Hours per batch and day of the standard month, for the standard school."""
     return plans.usage_heatmap(
-        load_tables(spark, path).daily_usage, settings.year, settings.month, settings.reseller, settings.center
+        load_tables(spark, path, settings.collation).daily_usage, settings.year, settings.month, settings.reseller, settings.center
     )
 
 
@@ -60,7 +59,7 @@ USAGE_HEATMAP_BATCH_SQL = _matrix_sql(
 
 def login_heatmap_reseller(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Logins per reseller and day of the standard month."""
-    return plans.login_heatmap(load_tables(spark, path).daily_logins, settings.year, settings.month)
+    return plans.login_heatmap(load_tables(spark, path, settings.collation).daily_logins, settings.year, settings.month)
 
 
 LOGIN_HEATMAP_RESELLER_SQL = _matrix_sql("daily_logins", "login_count", "BIGINT", "reseller_name", "region_name", "TRUE")
@@ -68,7 +67,7 @@ LOGIN_HEATMAP_RESELLER_SQL = _matrix_sql("daily_logins", "login_count", "BIGINT"
 
 def login_heatmap_center(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Logins per school name and day of the standard month, for the standard reseller."""
-    return plans.login_heatmap(load_tables(spark, path).daily_logins, settings.year, settings.month, settings.reseller)
+    return plans.login_heatmap(load_tables(spark, path, settings.collation).daily_logins, settings.year, settings.month, settings.reseller)
 
 
 LOGIN_HEATMAP_CENTER_SQL = _matrix_sql("daily_logins", "login_count", "BIGINT", "center_name", "center_name", _RESELLER)
@@ -77,7 +76,7 @@ LOGIN_HEATMAP_CENTER_SQL = _matrix_sql("daily_logins", "login_count", "BIGINT",
 def login_heatmap_batch(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Logins per batch and day of the standard month, for the standard school."""
     return plans.login_heatmap(
-        load_tables(spark, path).daily_logins, settings.year, settings.month, settings.reseller, settings.center
+        load_tables(spark, path, settings.collation).daily_logins, settings.year, settings.month, settings.reseller, settings.center
     )
 
 
@@ -88,12 +87,12 @@ LOGIN_HEATMAP_BATCH_SQL = _matrix_sql(
 
 def usage_heatmap_observed_days(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The reseller usage matrix with columns only for days that hold data."""
-    return plans.observed_days_heatmap(load_tables(spark, path).daily_usage, settings.year, settings.month)
+    return plans.observed_days_heatmap(load_tables(spark, path, settings.collation).daily_usage, settings.year, settings.month)
 
 
 def heatmap_dense(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The school usage matrix of the standard reseller with every school and day, gaps 0."""
-    return plans.dense_center_heatmap(load_tables(spark, path).daily_usage, settings.year, settings.month, settings.reseller)
+    return plans.dense_center_heatmap(load_tables(spark, path, settings.collation).daily_usage, settings.year, settings.month, settings.reseller)
 
 
 HEATMAP_DENSE_SQL = (
@@ -108,7 +107,7 @@ HEATMAP_DENSE_SQL = (
 
 def heatmap_intensity(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Each non-empty cell of the reseller usage matrix scaled between its minimum and maximum."""
-    return plans.heatmap_intensity(load_tables(spark, path).daily_usage, settings.year, settings.month)
+    return plans.heatmap_intensity(load_tables(spark, path, settings.collation).daily_usage, settings.year, settings.month)
 
 
 HEATMAP_INTENSITY_SQL = f"""WITH cells AS (
@@ -123,7 +122,7 @@ FROM cells, b"""
 
 def heatmap_labels(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Printed labels of the reseller usage, reseller login and school login matrices."""
-    t = load_tables(spark, path)
+    t = load_tables(spark, path, settings.collation)
     return plans.heatmap_labels(t.daily_usage, t.daily_logins, settings.year, settings.month, settings.reseller)
 
 
@@ -144,7 +143,7 @@ GROUP BY center_name, day HAVING sum(login_count) IS NOT NULL"""
 
 def login_cells_lenient(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Reseller login cells of the standard month, missing counts read as 0."""
-    return plans.lenient_login_cells(load_tables(spark, path).daily_logins, settings.year, settings.month)
+    return plans.lenient_login_cells(load_tables(spark, path, settings.collation).daily_logins, settings.year, settings.month)
 
 
 LOGIN_CELLS_LENIENT_SQL = f"""SELECT region_name AS reseller_name, day, CAST(coalesce(sum(login_count), 0) AS BIGINT) AS num_logins
@@ -153,7 +152,7 @@ FROM daily_logins WHERE {_MONTH} GROUP BY region_name, day"""
 
 def heatmap_cells_all_months(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Usage cells of every day at reseller, school and batch level."""
-    return plans.all_month_cells(load_tables(spark, path).daily_usage)
+    return plans.all_month_cells(load_tables(spark, path, settings.collation).daily_usage)
 
 
 HEATMAP_CELLS_ALL_MONTHS_SQL = """
@@ -170,7 +169,7 @@ FROM daily_usage GROUP BY region_name, center_name, batch_name, year, month, day
 
 def daily_hours_and_logins(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Hours and logins per batch and day, side by side, over all dates."""
-    t = load_tables(spark, path)
+    t = load_tables(spark, path, settings.collation)
     return plans.daily_hours_and_logins(t.daily_usage, t.daily_logins)
 
 

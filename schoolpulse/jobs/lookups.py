@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from schoolpulse.jobs.sqltext import quote, sql_list
 from schoolpulse.plans import lookups as plans
-from schoolpulse.settings import NO_DATA_TEXT, ReportSettings
+from schoolpulse.settings import NO_DATA_TEXT, STANDARD, ReportSettings
 from schoolpulse.sources.tables import load_tables
 
-STANDARD = ReportSettings()
 _S = STANDARD
 
 
 def reseller_options(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The resellers a user may pick."""
-    return plans.reseller_options(load_tables(spark, path).users, settings.excluded)
+    return plans.reseller_options(load_tables(spark, path, settings.collation).users, settings.excluded)
 
 
 RESELLER_OPTIONS_SQL = (
@@ -25,7 +24,7 @@ RESELLER_OPTIONS_SQL = (
 
 def center_options(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The school names of the standard reseller in the daily usage table."""
-    return plans.center_options(load_tables(spark, path).daily_usage, settings.reseller)
+    return plans.center_options(load_tables(spark, path, settings.collation).daily_usage, settings.reseller)
 
 
 CENTER_OPTIONS_SQL = f"SELECT DISTINCT center_name FROM daily_usage WHERE region_name = {quote(_S.reseller)}"
@@ -33,7 +32,7 @@ CENTER_OPTIONS_SQL = f"SELECT DISTINCT center_name FROM daily_usage WHERE region
 
 def batch_options(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The batches of the standard school of the standard reseller."""
-    return plans.batch_options(load_tables(spark, path).daily_usage, settings.center, settings.reseller)
+    return plans.batch_options(load_tables(spark, path, settings.collation).daily_usage, settings.center, settings.reseller)
 
 
 BATCH_OPTIONS_SQL = (
@@ -44,7 +43,7 @@ BATCH_OPTIONS_SQL = (
 
 def batch_options_any_reseller(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The batches of the standard school name across all resellers."""
-    return plans.batch_options(load_tables(spark, path).daily_usage, settings.center)
+    return plans.batch_options(load_tables(spark, path, settings.collation).daily_usage, settings.center)
 
 
 BATCH_OPTIONS_ANY_RESELLER_SQL = f"SELECT DISTINCT batch_name FROM daily_usage WHERE center_name = {quote(_S.center)}"
@@ -52,7 +51,7 @@ BATCH_OPTIONS_ANY_RESELLER_SQL = f"SELECT DISTINCT batch_name FROM daily_usage W
 
 def last_updated(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The earliest roster load day."""
-    return plans.last_updated(load_tables(spark, path).users)
+    return plans.last_updated(load_tables(spark, path, settings.collation).users)
 
 
 LAST_UPDATED_SQL = (
@@ -62,7 +61,7 @@ LAST_UPDATED_SQL = (
 
 def center_options_by_reseller(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Every reseller's school picker list as an array and as JSON."""
-    return plans.center_options_by_reseller(load_tables(spark, path).daily_usage)
+    return plans.center_options_by_reseller(load_tables(spark, path, settings.collation).daily_usage)
 
 
 CENTER_OPTIONS_BY_RESELLER_SQL = """WITH lists AS (
@@ -78,7 +77,7 @@ SELECT region_name, centers, CAST(to_json(centers) AS VARCHAR) AS options_json F
 
 def option_hierarchy(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The reseller, school and batch hierarchy behind all pickers, with first and last days."""
-    return plans.option_hierarchy(load_tables(spark, path).daily_usage)
+    return plans.option_hierarchy(load_tables(spark, path, settings.collation).daily_usage)
 
 
 OPTION_HIERARCHY_SQL = """SELECT region_name, center_name, batch_name,

@@ -11,17 +11,16 @@ from schoolpulse.functions.dates import days_in_month
 from schoolpulse.jobs import sqltext as q
 from schoolpulse.operators import activity
 from schoolpulse.plans import overview as plans
-from schoolpulse.settings import ReportSettings
+from schoolpulse.settings import STANDARD, ReportSettings
 from schoolpulse.sources.tables import load_tables
 
-STANDARD = ReportSettings()
 _S = STANDARD
 _ALLOWED = q.allowed_where(_S.excluded)
 
 
 def center_roster(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Active roster per reseller and school, demo resellers excluded."""
-    return plans.center_roster(load_tables(spark, path).users, settings.as_of, settings.excluded)
+    return plans.center_roster(load_tables(spark, path, settings.collation).users, settings.as_of, settings.excluded)
 
 
 CENTER_ROSTER_SQL = f"WITH {q.roster_cte(_S.as_of, _ALLOWED)}\nSELECT * FROM roster"
@@ -44,7 +43,7 @@ FROM roster"""
 
 def hours_by_center(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Hours per school in the standard range: total, teachers, students."""
-    return activity.hours_by_center(load_tables(spark, path).usage_events, settings.start, settings.end)
+    return activity.hours_by_center(load_tables(spark, path, settings.collation).usage_events, settings.start, settings.end)
 
 
 HOURS_BY_CENTER_SQL = f"WITH {q.measures_ctes(_S.start, _S.end)}\nSELECT * FROM hours"
@@ -52,7 +51,7 @@ HOURS_BY_CENTER_SQL = f"WITH {q.measures_ctes(_S.start, _S.end)}\nSELECT * FROM
 
 def logins_by_center(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Logins per school in the standard range: total, teachers, students."""
-    return activity.logins_by_center(load_tables(spark, path).login_events, settings.start, settings.end)
+    return activity.logins_by_center(load_tables(spark, path, settings.collation).login_events, settings.start, settings.end)
 
 
 LOGINS_BY_CENTER_SQL = f"WITH {q.measures_ctes(_S.start, _S.end)}\nSELECT * FROM logins"
@@ -60,7 +59,7 @@ LOGINS_BY_CENTER_SQL = f"WITH {q.measures_ctes(_S.start, _S.end)}\nSELECT * FROM
 
 def added_by_center(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Users, teachers and students added per school in the standard range."""
-    return activity.added_by_center(load_tables(spark, path).users, settings.start, settings.end)
+    return activity.added_by_center(load_tables(spark, path, settings.collation).users, settings.start, settings.end)
 
 
 ADDED_BY_CENTER_SQL = f"WITH {q.measures_ctes(_S.start, _S.end)}\nSELECT * FROM added"
@@ -69,7 +68,7 @@ ADDED_BY_CENTER_SQL = f"WITH {q.measures_ctes(_S.start, _S.end)}\nSELECT * FROM
 def center_overview(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The flagship overview of every allowed reseller for the standard range."""
     return plans.center_overview(
-        load_tables(spark, path), settings.start, settings.end, settings.as_of, settings.excluded
+        load_tables(spark, path, settings.collation), settings.start, settings.end, settings.as_of, settings.excluded
     )
 
 
@@ -79,7 +78,7 @@ CENTER_OVERVIEW_SQL = f"WITH {q.overview_cte(_S.start, _S.end, _S.as_of, _ALLOWE
 def center_overview_reseller(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The overview of one named reseller; the exclusion list does not apply."""
     return plans.center_overview(
-        load_tables(spark, path), settings.start, settings.end, settings.as_of, reseller=settings.reseller
+        load_tables(spark, path, settings.collation), settings.start, settings.end, settings.as_of, reseller=settings.reseller
     )
 
 
@@ -91,7 +90,7 @@ CENTER_OVERVIEW_RESELLER_SQL = (
 
 def center_overview_all_time(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The overview with open date bounds: all-time users added, hours and logins."""
-    return plans.center_overview(load_tables(spark, path), None, None, settings.as_of, settings.excluded)
+    return plans.center_overview(load_tables(spark, path, settings.collation), None, None, settings.as_of, settings.excluded)
 
 
 CENTER_OVERVIEW_ALL_TIME_SQL = f"WITH {q.overview_cte(None, None, _S.as_of, _ALLOWED)}\nSELECT * FROM overview"
@@ -99,7 +98,7 @@ CENTER_OVERVIEW_ALL_TIME_SQL = f"WITH {q.overview_cte(None, None, _S.as_of, _ALL
 
 def overview_by_month(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The overview for each month of the settings' year, tagged with the month's first day."""
-    return plans.overview_by_month(load_tables(spark, path), settings.year, settings.as_of, settings.excluded)
+    return plans.overview_by_month(load_tables(spark, path, settings.collation), settings.year, settings.as_of, settings.excluded)
 
 
 def _overview_by_month_sql(year: int) -> str:
@@ -119,7 +118,7 @@ OVERVIEW_BY_MONTH_SQL = _overview_by_month_sql(_S.year)
 def reseller_summary(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The overview rolled up per reseller for the standard range."""
     return plans.reseller_summary(
-        load_tables(spark, path), settings.start, settings.end, settings.as_of, settings.excluded
+        load_tables(spark, path, settings.collation), settings.start, settings.end, settings.as_of, settings.excluded
     )
 
 
@@ -138,7 +137,7 @@ GROUP BY o.region_id"""
 def inactive_centers(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Roster schools with no usage and no login at all in the standard range."""
     return plans.inactive_centers(
-        load_tables(spark, path), settings.start, settings.end, settings.as_of, settings.excluded
+        load_tables(spark, path, settings.collation), settings.start, settings.end, settings.as_of, settings.excluded
     )
 
 
@@ -150,7 +149,7 @@ WHERE NOT EXISTS (SELECT 1 FROM usage_events u WHERE u.center_id = r.center_id A
 
 def sessions_ending_soon(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Roster schools whose session ends within 90 days of the as-of day."""
-    return plans.sessions_ending_soon(load_tables(spark, path).users, settings.as_of, 90, settings.excluded)
+    return plans.sessions_ending_soon(load_tables(spark, path, settings.collation).users, settings.as_of, 90, settings.excluded)
 
 
 SESSIONS_ENDING_SOON_SQL = f"""WITH {q.roster_cte(_S.as_of, _ALLOWED)}
@@ -160,7 +159,7 @@ FROM roster WHERE days_remaining BETWEEN 0 AND 90"""
 
 def seat_usage(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Registered teachers and students of each roster school against its seat limits."""
-    return plans.seat_usage(load_tables(spark, path).users, settings.as_of, settings.excluded)
+    return plans.seat_usage(load_tables(spark, path, settings.collation).users, settings.as_of, settings.excluded)
 
 
 SEAT_USAGE_SQL = f"""WITH {q.roster_cte(_S.as_of, _ALLOWED)}

@@ -1,7 +1,7 @@
 """Approximate answers for very large tables: distinct counts, quantiles and leaders.
 
 Each estimate is a mergeable sketch computed per task and combined on the reduce side,
-so its memory per group is fixed whatever the group's size.
+so its memory per group is bounded whatever the group's size.
 """
 
 from __future__ import annotations
@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from schoolpulse.plans.overview import roster_rows
-from schoolpulse.settings import DEMO_RESELLERS
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: 1% keeps estimates
-# well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches, as a power of two: a standard error of 0.8%, well
+# inside a 5% bound. A sketch of few values is a short list, and exact.
+DISTINCT_SIZE = 14
 
 # Accuracy of the quantile sketch: the rank error is at most 1 / accuracy (0.1%), well
 # inside a 1% bound, while each school's sketch stays small.
 QUANTILE_ACCURACY = 1_000
 
 
-def approx_registered_users(users: DataFrame, excluded: Iterable[str] = DEMO_RESELLERS) -> DataFrame:
+def approx_registered_users(users: DataFrame, excluded: Iterable[str] = ()) -> DataFrame:
     """Estimated distinct active users per (region_id, center_id) of the roster groups."""
     rows = roster_rows(users, excluded)
     return rows.groupBy("region_id", "center_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("regd_users_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_SIZE)).alias("regd_users_approx")
     )
 
 
@@ -69,5 +68,5 @@ def approx_daily_active_schools(logins: DataFrame) -> DataFrame:
         F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull() & F.col("center_id").isNotNull()
     )
     return rows.groupBy("year", "month", "day").agg(
-        F.approx_count_distinct("center_id", DISTINCT_RSD).alias("schools_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg("center_id", DISTINCT_SIZE)).alias("schools_approx")
     )

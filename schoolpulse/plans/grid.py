@@ -7,6 +7,7 @@ way, and only the rows of the requested page leave the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -143,6 +144,25 @@ def grid_info(overview: DataFrame, query: str, number: int, size: int) -> DataFr
     )
 
 
+def grid_request(
+    overview: DataFrame,
+    query: str = "",
+    active_only: bool = False,
+    sort: Sequence[tuple[str, bool]] = (),
+    size: int = 10,
+    number: int | None = None,
+) -> DataFrame:
+    """Rows matching a grid user's search and filter, in their sort order, with position and page.
+
+    ``sort`` lists columns with True for ascending; without it the newest school comes first.
+    Returns page ``number``, or all pages if it is None.
+    """
+    rows = search(active_centers(overview) if active_only else overview, query)
+    order = multi_sort_order(list(sort)) if sort else default_order()
+    shown = grid_order(rows, order) if number is None else grid_page(rows, number, size, order)
+    return shown.withColumn("page", F.ceil(F.col("position") / size).cast("long"))
+
+
 def compact(overview: DataFrame) -> DataFrame:
     """The compact layout of the overview."""
     return overview.withColumn("expiry_date", F.col("session_end_date")).select(COMPACT_COLUMNS)
@@ -174,6 +194,7 @@ __all__ = [
     "grid_info",
     "grid_order",
     "grid_page",
+    "grid_request",
     "search",
     "sort_order",
     "titled",

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from schoolpulse.functions.dates import real_date
 from schoolpulse.functions.predicates import allowed_reseller, scope
-from schoolpulse.settings import DEMO_RESELLERS, NO_DATA_TEXT
+from schoolpulse.settings import NO_DATA_TEXT
 
 
-def reseller_options(users: DataFrame, excluded: Iterable[str] = DEMO_RESELLERS) -> DataFrame:
+def reseller_options(users: DataFrame, excluded: Iterable[str] = ()) -> DataFrame:
     """Distinct non-null reseller names of the roster (any status), less the excluded ones."""
     return users.filter(allowed_reseller(excluded)).select("region_name").distinct()
 

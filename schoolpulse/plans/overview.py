@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from schoolpulse.functions.dates import month_length, month_starts
 from schoolpulse.functions.measures import to_hours
-from schoolpulse.functions.predicates import allowed_reseller, in_day_range, is_active, is_student, is_teacher
+from schoolpulse.functions.predicates import allowed_reseller, any_of, in_day_range, is_active, is_student, is_teacher
 from schoolpulse.operators.activity import (
     ADDED_COLUMNS,
     HOURS_COLUMNS,
@@ -31,7 +31,6 @@ from schoolpulse.operators.activity import (
     seconds_by_center,
 )
 from schoolpulse.operators.roster import ROSTER_COLUMNS, roster
-from schoolpulse.settings import DEMO_RESELLERS
 from schoolpulse.sources.tables import Tables
 
 OVERVIEW_COLUMNS = ROSTER_COLUMNS[:13] + ADDED_COLUMNS + HOURS_COLUMNS + LOGIN_COLUMNS + ROSTER_COLUMNS[13:]
@@ -43,7 +42,7 @@ RANGE_COLUMN_TYPES: dict[str, T.DataType] = {
 }
 
 
-def roster_rows(users: DataFrame, excluded: Iterable[str] = DEMO_RESELLERS, reseller: str | None = None) -> DataFrame:
+def roster_rows(users: DataFrame, excluded: Iterable[str] = (), reseller: str | None = None) -> DataFrame:
     """Active roster rows of allowed resellers, or of one named reseller.
 
     Naming a reseller replaces the exclusion list, so a demo reseller can still be
@@ -57,7 +56,7 @@ def roster_rows(users: DataFrame, excluded: Iterable[str] = DEMO_RESELLERS, rese
 def center_roster(
     users: DataFrame,
     as_of: date,
-    excluded: Iterable[str] = DEMO_RESELLERS,
+    excluded: Iterable[str] = (),
     reseller: str | None = None,
 ) -> DataFrame:
     """Active roster per (region_id, center_id): user counts, seat limits, term and days left."""
@@ -77,7 +76,7 @@ def center_overview(
     start: date | None,
     end: date | None,
     as_of: date,
-    excluded: Iterable[str] = DEMO_RESELLERS,
+    excluded: Iterable[str] = (),
     reseller: str | None = None,
 ) -> DataFrame:
     """The overview: roster plus users added, hours and logins in ``start``..``end``.
@@ -98,7 +97,7 @@ def overview_by_month(
     tables: Tables,
     year: int,
     as_of: date,
-    excluded: Iterable[str] = DEMO_RESELLERS,
+    excluded: Iterable[str] = (),
 ) -> DataFrame:
     """The overview for each month of ``year``, one block of roster rows per month.
 
@@ -143,7 +142,7 @@ def reseller_summary(
     start: date | None,
     end: date | None,
     as_of: date,
-    excluded: Iterable[str] = DEMO_RESELLERS,
+    excluded: Iterable[str] = (),
 ) -> DataFrame:
     """The overview rolled up per reseller id.
 
@@ -171,7 +170,7 @@ def inactive_centers(
     start: date | None,
     end: date | None,
     as_of: date,
-    excluded: Iterable[str] = DEMO_RESELLERS,
+    excluded: Iterable[str] = (),
 ) -> DataFrame:
     """Roster schools with no usage row and no login row in the range.
 
@@ -188,7 +187,7 @@ def inactive_centers(
 
 
 def sessions_ending_soon(
-    users: DataFrame, as_of: date, window_days: int = 90, excluded: Iterable[str] = DEMO_RESELLERS
+    users: DataFrame, as_of: date, window_days: int = 90, excluded: Iterable[str] = ()
 ) -> DataFrame:
     """Roster schools whose session ends within ``window_days`` of ``as_of`` (today included)."""
     roster_df = center_roster(users, as_of, excluded)
@@ -204,7 +203,7 @@ def sessions_ending_soon(
     )
 
 
-def seat_usage(users: DataFrame, as_of: date, excluded: Iterable[str] = DEMO_RESELLERS) -> DataFrame:
+def seat_usage(users: DataFrame, as_of: date, excluded: Iterable[str] = ()) -> DataFrame:
     """Registered teachers and students against seat limits; a flag is null without a limit."""
     roster_df = center_roster(users, as_of, excluded)
     return roster_df.select(
@@ -217,3 +216,32 @@ def seat_usage(users: DataFrame, as_of: date, excluded: Iterable[str] = DEMO_RES
         "student_limit",
         (F.col("regd_students") > F.col("student_limit")).alias("students_over"),
     )
+
+
+def reseller_followup(
+    tables: Tables,
+    start: date | None,
+    end: date | None,
+    as_of: date,
+    window_days: int = 90,
+    excluded: Iterable[str] = (),
+) -> DataFrame:
+    """Roster schools that need their reseller's attention, with the reasons.
+
+    A school is listed when it had no activity in ``start``..``end``, when its session ends
+    within ``window_days`` of ``as_of``, or when it has more teachers or students than seats
+    (null without a limit, which is no reason).
+    """
+    in_range = in_day_range(start, end)
+    facts = [t.where(in_range).select("center_id") for t in (tables.usage_events, tables.login_events)]
+    active = facts[0].union(facts[1]).distinct().withColumn("active", F.lit(True))
+    reasons = {
+        "inactive": F.col("active").isNull(),
+        "ending_soon": F.coalesce(F.col("days_remaining").between(0, window_days), F.lit(False)),
+        "teachers_over": F.col("regd_teachers") > F.col("trainer_limit"),
+        "students_over": F.col("regd_students") > F.col("student_limit"),
+    }
+    schools = center_roster(tables.users, as_of, excluded).join(active, "center_id", "left").withColumns(reasons)
+    return schools.where(any_of(F.col(r) for r in reasons)).select(
+        "region_id", "center_id", "region_name", "center_name", "days_remaining", *reasons
+    )

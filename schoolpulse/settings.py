@@ -23,19 +23,43 @@ NO_DATA_TEXT = "No data available"
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """The parameters of one run of the standard reports.
+    """The parameters of one run of a report job.
 
-    ``start`` and ``end`` bound the activity period (both inclusive), ``as_of`` is the
-    day against which remaining session days are counted, ``excluded`` lists resellers
-    hidden from the overview, and ``reseller``/``center``/``year``/``month`` pick the
-    drill-down shown in the heatmaps.
+    ``start`` and ``end`` bound the activity period (both inclusive, None is open),
+    ``as_of`` is the day against which remaining session days are counted (today unless
+    given), ``excluded`` lists resellers hidden from the overview, and ``reseller``,
+    ``center``, ``year`` and ``month`` pick the drill-down shown in the heatmaps.
+
+    ``search``, ``active_only``, ``sort`` (column, ascending), ``page`` (None is all pages)
+    and ``page_size`` describe a grid request. ``collation`` names the Spark collation that
+    names and roles match under, and ``folder`` is where jobs that write put their output.
     """
 
-    start: date | None = date(2023, 12, 15)
-    end: date | None = date(2024, 1, 20)
-    as_of: date = date(2024, 6, 30)
-    excluded: tuple[str, ...] = field(default=DEMO_RESELLERS)
-    reseller: str = "Quillon Knowledge Systems"
-    center: str = "Riverside Public School"
-    year: int = 2024
-    month: int = 2
+    start: date | None = None
+    end: date | None = None
+    as_of: date = field(default_factory=date.today)
+    excluded: tuple[str, ...] = ()
+    reseller: str | None = None
+    center: str | None = None
+    year: int = field(default_factory=lambda: date.today().year)
+    month: int = field(default_factory=lambda: date.today().month)
+    search: str = ""
+    active_only: bool = False
+    sort: tuple[tuple[str, bool], ...] = ()
+    page: int | None = None
+    page_size: int = 10
+    collation: str | None = None
+    folder: str | None = None
+
+
+# The sample period and drill-down that jobs report on when they are given no settings.
+STANDARD = ReportSettings(
+    start=date(2023, 12, 15),
+    end=date(2024, 1, 20),
+    as_of=date(2024, 6, 30),
+    excluded=DEMO_RESELLERS,
+    reseller="Quillon Knowledge Systems",
+    center="Riverside Public School",
+    year=2024,
+    month=2,
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schoolpulse.sources.schemas import SCHEMAS, TABLE_NAMES
+from schoolpulse.sources.schemas import SCHEMAS
 
 
 def typed(df: DataFrame, schema: T.StructType, collation: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, path: str, name: str, collation: str | None
 
 
 class Tables:
-    """The five reporting tables, each read on first use.
+    """The reporting tables, each read on first use.
 
     Build it from a folder with :func:`load_tables`, or from DataFrames directly
     (``Tables(users=df, ...)``), which is how tests pass small hand-made tables.
@@ -56,7 +56,7 @@ class Tables:
         collation: str | None = None,
         **frames: DataFrame,
     ):
-        unknown = set(frames) - set(TABLE_NAMES)
+        unknown = set(frames) - set(SCHEMAS)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         self._reader = reader
@@ -93,6 +93,14 @@ class Tables:
     def daily_logins(self) -> DataFrame:
         return self.table("daily_logins")
 
+    @property
+    def roster_changes(self) -> DataFrame:
+        return self.table("roster_changes")
+
+    @property
+    def seat_limits(self) -> DataFrame:
+        return self.table("seat_limits")
+
 
 def load_tables(spark: SparkSession, path: str, collation: str | None = None) -> Tables:
     """The reporting tables stored as Parquet under ``path``.

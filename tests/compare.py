@@ -11,12 +11,12 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-from schoolpulse.sources.schemas import TABLE_NAMES
+from schoolpulse.sources.schemas import SCHEMAS
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
     rel = con.sql(sql)
     return list(rel.columns), rel.fetchall()
