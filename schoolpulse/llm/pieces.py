@@ -26,8 +26,9 @@ from schoolpulse.llm.rows import flat_map
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Encoded words kept by a task, and the longest stretch looked up as one word.
-CACHED_WORDS, LONGEST_CACHED = 150_000, 64
+#: Encoded words and judged pairs of pieces kept by a worker (about 200 bytes each), and the
+#: longest stretch looked up as one word.
+CACHED_WORDS, CACHED_PAIRS, LONGEST_CACHED = 500_000, 1_000_000, 64
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,8 @@ class Transducer:
         # No piece goes on after a word's end, so the words between marks have paths of their own.
         apart = not any(re.search(f"[^{MARK}]{MARK}", piece) for piece in self.pieces)
         self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+" if apart else r"(?s).+").findall
-        self.known: dict[tuple[str, str], bool] = {}
+        self.ids = {piece: i for piece, i, _ in vocabulary.pieces}
+        self.known: dict[int, bool] = {}  # what ``apart`` says of two pieces, by both ids in one number
         self.cached = lru_cache(CACHED_WORDS)(self.shortest_path)
         self.written = {i: piece.replace(MARK, " ").encode("utf-8", "surrogatepass") for piece, (i, _) in self.pieces.items()}
         self.written |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
@@ -81,10 +83,7 @@ class Transducer:
                 break
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        self.known[left, right] = parts == [left, right]
-        return self.known[left, right]
+        return parts == [left, right]
 
     def _ids(self, word: str, ends: list[int]) -> bytes:
         """The ids of the arcs between positions; a stretch that is no piece goes by its bytes."""
@@ -115,44 +114,48 @@ class Transducer:
             end = before[end]
         return ends[::-1]
 
-    def _only(self, word: str) -> list[int]:
-        """Ends of the pieces on the only path of finite weight, for pieces made by merging.
+    def _only(self, word: str) -> bytes:
+        """The ids on the only path of finite weight, for pieces made by merging.
 
         Each position has at most one finite path from the start, so a walk that takes the
         longest piece first and steps back at dead ends reaches no position twice.
         """
-        size, pieces, known, reach = len(word), self.pieces, self.known, self.reach
+        size, known, reach, piece_id = len(word), self.known, self.reach, self.ids.get
         ends: list[int] = []
-        at, last, end = 0, "", min(size, reach.get(word[:2], 1))
+        ids: list[int] = []  # of the pieces that end there, -1 for a character outside the vocabulary
+        at, last, end = 0, -1, min(size, reach.get(word[:2], 1))
         while at < size:
             while end > at:
-                piece = word[at:end]
-                if piece in pieces:
-                    if not last:
+                own = piece_id(word[at:end])
+                if own is not None:
+                    if last < 0:
                         break
-                    apart = known.get((last, piece))
+                    pair = last << 32 | own
+                    apart = known.get(pair)
                     if apart is None:
-                        apart = self.apart(last, piece)
+                        if len(known) >= CACHED_PAIRS:
+                            known.clear()
+                        apart = known[pair] = self.apart(word[ends[-2] if len(ends) > 1 else 0 : at], word[at:end])
                     if apart:
                         break
-                elif end == at + 1:  # a character outside the vocabulary: its bytes
-                    piece = ""
+                elif end == at + 1:
+                    own = -1
                     break
                 end -= 1
             if end > at:
                 ends.append(end)
-                at, last = end, piece
+                ids.append(own)
+                at, last = end, own
                 end = min(size, at + reach.get(word[at : at + 2], 1))
             else:
                 end = ends.pop() - 1
-                at = ends[-1] if ends else 0
-                last = word[ends[-2] if len(ends) > 1 else 0 : at]
-                last = last if last in pieces else ""
-        return ends
+                ids.pop()
+                at, last = (ends[-1], ids[-1]) if ends else (0, -1)
+        return self._ids(word, ends) if -1 in ids else array("i", ids).tobytes()
 
     def shortest_path(self, word: str) -> bytes:
         """The ids on the lightest path through ``word``, as 32-bit integers."""
-        return self._ids(word, self._only(word) if self.by_merging else self._lightest(word))
+        return self._only(word) if self.by_merging else self._ids(word, self._lightest(word))
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; none if it is null or empty."""
