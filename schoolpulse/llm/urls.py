@@ -11,10 +11,11 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.rows import flat_map
+from schoolpulse.llm.rows import flat_map, written
 
-#: Bounds of what a model holds: the most frequent words, and tokens counted per verdict.
-MAX_WORDS, MAX_TOKENS = 50_000, 100_000
+#: A model holds words and tokens that make up at least this share of all, so never more than
+#: its inverse, however large the corpus.
+LEAST_SHARE = 1 / 500_000
 LONGEST_WORD = 24
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -101,15 +102,21 @@ class Model:
         return verdict
 
 
+def _frequent(counts: DataFrame, name: str) -> list:
+    """Rows whose ``count`` is at least ``LEAST_SHARE`` of the total."""
+    stored = written(counts.sparkSession, counts, name)
+    total = stored.agg(F.sum("count")).first()[0] or 0
+    return stored.where(F.col("count") >= total * LEAST_SHARE).collect()
+
+
 def train(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url", html: str = "html") -> Model:
     """Count words in all pages, and name tokens of all urls that a rule decides.
 
-    Spark does the counting; the model keeps the most frequent words and tokens only.
+    Spark does the counting; only words and tokens of ``LEAST_SHARE`` or more reach its driver.
     """
     plain = F.regexp_replace(F.col(html), r"<[^>]*>", " ")
     words = pages.select(F.explode(F.split(F.lower(plain), r"[^\p{L}]+")).alias("word")).where(F.length("word") > 1)
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect()
-    counts = {row.word: row["count"] for row in top}
+    counts = {row.word: row["count"] for row in _frequent(words.groupBy("word").count(), "page-words")}
 
     def prepare():
         segmenter = Segmenter(counts, rules)
@@ -124,7 +131,7 @@ def train(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url", html: str
     decided = flat_map(pages.select(url), prepare, "verdict string, token string").groupBy("verdict", "token").count()
     seen: dict[str, dict[str, int]] = defaultdict(dict)
     urls: Counter = Counter()
-    for row in decided.orderBy(F.col("token").isNotNull(), F.desc("count"), "token").limit(MAX_TOKENS).collect():
+    for row in _frequent(decided, "url-tokens"):
         if row.token is None:
             urls[row.verdict] = row["count"]
         else:
