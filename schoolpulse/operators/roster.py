@@ -74,11 +74,11 @@ def roster_attributes(users: DataFrame) -> DataFrame:
     """Per (region_id, center_id): the school attributes, all taken from one row.
 
     The smallest attribute tuple is taken (nulls sort first), so the pick is the same
-    under any partitioning and never mixes values of different rows.
+    under any partitioning and never mixes values of different rows. A minimum over structs
+    sorts its rows, so repeated attributes are hashed away first.
     """
-    return users.groupBy(*ROSTER_KEYS).agg(
-        F.min(F.struct(*ROSTER_ATTRIBUTES)).alias("attrs")
-    )
+    attributes = users.select(*ROSTER_KEYS, *ROSTER_ATTRIBUTES).distinct()
+    return attributes.groupBy(*ROSTER_KEYS).agg(F.min(F.struct(*ROSTER_ATTRIBUTES)).alias("attrs"))
 
 
 def roster(users: DataFrame, as_of: date) -> DataFrame:

@@ -133,13 +133,15 @@ def lenient_login_cells(daily_logins: DataFrame, year: int, month: int) -> DataF
 
 
 def all_month_cells(daily_usage: DataFrame) -> DataFrame:
-    """Usage cells of every day at all three drill levels, in one grouping-sets aggregation.
+    """Usage cells of every day at all three drill levels.
 
+    Rows are summed per batch and day first, and those sums are rolled up by grouping sets.
     The levels are labelled from the grouping id, because a null name is a value of its
     own and cannot mark a rolled-up level.
     """
     days = ["year", "month", "day"]
-    grouped = daily_usage.groupingSets(
+    batches = daily_usage.groupBy("region_name", "center_name", "batch_name", *days).agg(F.sum("usage_hours").alias("usage_hours"))
+    grouped = batches.groupingSets(
         [
             ["region_name", *days],
             ["region_name", "center_name", *days],

@@ -28,7 +28,6 @@ from schoolpulse.operators.activity import (
     activity_seconds_and_logins,
     added_by_center,
     hours_from_seconds,
-    seconds_by_center,
 )
 from schoolpulse.operators.roster import ROSTER_COLUMNS, roster
 from schoolpulse.sources.tables import Tables
@@ -150,9 +149,10 @@ def reseller_summary(
     seconds over the reseller's schools first and rounded once, so the reseller total is
     not a sum of rounded school figures.
     """
-    overview = center_overview(tables, start, end, as_of, excluded)
-    seconds = seconds_by_center(tables.usage_events, start, end).select("center_id", "seconds")
-    rows = overview.join(seconds, "center_id", "left")
+    in_range = in_day_range(start, end)
+    activity = activity_seconds_and_logins(activity_rows(tables.usage_events.filter(in_range), tables.login_events.filter(in_range)))
+    schools = center_roster(tables.users, as_of, excluded)
+    rows = schools.join(added_by_center(tables.users, start, end), "center_id", "left").join(activity, "center_id", "left")
     zero = F.lit(0).cast("long")
     return rows.groupBy("region_id").agg(
         F.min("region_name").alias("region_name"),
