@@ -17,7 +17,10 @@ TRAIN_DOCUMENTS = 5_000
 #: A further mention needs this much probability for one kind.
 LEAST_PROBABILITY = 0.7
 _LABELS = ("none", *KINDS)
-_ROUNDS = 8
+#: Messages have settled once none would still change by this much.
+_SETTLED = 1e-3
+#: Log-potential of a label that is ruled out, however much speaks for it.
+_NEVER = -1e9
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -98,55 +101,66 @@ def mentions(text: str, spans: list[Span]) -> list[Mention]:
     return made
 
 
-def links(found: list[Mention]) -> list[tuple[int, int, int]]:
-    """(left, right, type) edges: 0 between neighbours, 1 between mentions with equal keys.
-
-    Each mention has one edge of either type to the left, so edges grow with the text.
-    """
-    last: dict[str, int] = {}
-    edges = []
-    for i, mention in enumerate(found):
-        if i:
-            edges.append((i - 1, i, 0))
-        if mention.key in last:
-            edges.append((last[mention.key], i, 1))
-        last[mention.key] = i
-    return edges
+def numbers(found: list[Mention]) -> tuple[np.ndarray, np.ndarray]:
+    """The index of each mention's number or address, and how often each of these has each label."""
+    index: dict[str, int] = {}
+    own = np.array([index.setdefault(m.key, len(index)) for m in found], int)
+    seen = np.zeros((len(index), len(_LABELS)), int)
+    np.add.at(seen, (own, [m.label for m in found]), 1)
+    return own, seen
 
 
 @dataclass(frozen=True)
 class Model:
-    """Log-potentials: of a feature and label, and of two labels on each type of edge."""
+    """Log-potentials: of a feature and label, and of two labels on each type of edge.
+
+    Edges of type 0 join neighbours. Those of type 1 join each mention to one node for its
+    number or address, so edges grow with the text and all mentions are equally near.
+    """
 
     features: dict[str, np.ndarray]
     pairs: np.ndarray  # type, label, label
 
     def marginals(self, found: list[Mention]) -> np.ndarray:
-        """Label probabilities by loopy belief propagation; pattern matches keep their label."""
+        """Label probabilities by loopy belief propagation.
+
+        Pattern matches keep their label, and a number with matches has one of their labels,
+        however often it stands elsewhere in another form.
+        """
         zero = np.zeros(len(_LABELS))
         own = np.array([sum((self.features.get(f, zero) for f in m.features), zero) for m in found])
         for row, mention in zip(own, found):
             if mention.label:
-                row[:] = -50.0
+                row[:] = _NEVER
                 row[mention.label] = 0.0
-        edges = links(found)
-        if not edges:
-            return _softmax(own)
-        left, right, kind = np.array(edges).T
+        number, seen = numbers(found)
+        matched = seen[:, 1:].any(axis=1)
+        shared = np.zeros(seen.shape)
+        shared[matched] = np.where(seen[matched] > 0, np.log(np.maximum(seen[matched], 1)), _NEVER)
+        shared[matched, 0] = _NEVER
+        own = np.concatenate([own, shared])
+        places = np.arange(len(found))
+        repeated = places[seen.sum(axis=1)[number] > 1]
+        left = np.concatenate([places[:-1], repeated])
+        right = np.concatenate([places[1:], len(found) + number[repeated]])
+        kind = np.repeat([0, 1], [len(found) - 1, len(repeated)])
         source, target = np.concatenate([left, right]), np.concatenate([right, left])
         tables = np.concatenate([self.pairs[kind], self.pairs[kind].transpose(0, 2, 1)])
         back = np.concatenate([np.arange(len(left), 2 * len(left)), np.arange(len(left))])
         messages = np.zeros((len(source), len(_LABELS)))
-        for _ in range(_ROUNDS):
+        change, turn = np.inf, 0
+        while len(left) and change > _SETTLED:
             belief = own.copy()
             np.add.at(belief, target, messages)
             sent = (belief[source] - messages[back])[:, :, None] + tables
             top = sent.max(axis=1)
             new = top + np.log(np.exp(sent - top[:, None, :]).sum(axis=1))
-            messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
-        belief = own.copy()
-        np.add.at(belief, target, messages)
-        return _softmax(belief)
+            # Steps get shorter in the long run, so that messages which swing to and fro settle too.
+            step = 0.5 ** (1 + turn // 200) * (new - new.max(axis=1, keepdims=True) - messages)
+            messages += step
+            change, turn = np.abs(step).max(), turn + 1
+        np.add.at(own, target, messages)
+        return _softmax(own[: len(found)])
 
 
 def _softmax(values: np.ndarray) -> np.ndarray:
@@ -154,26 +168,51 @@ def _softmax(values: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def fit(documents: list[list[Mention]], steps: int = 200, pull: float = 0.02) -> Model:
+@dataclass(frozen=True)
+class Example:
+    """What a model learns from a mention: its label, given its features and the labels near it."""
+
+    features: tuple[str, ...]
+    label: int
+    near: tuple[tuple[int, int], ...]  # type of edge, label at its other end
+
+
+def examples(found: list[Mention]) -> list[Example]:
+    """Examples from the mentions in one text, in text order.
+
+    Other forms of a number that matches a pattern elsewhere in the text have no known label,
+    so nothing is learned from them.
+    """
+    number, seen = numbers(found)
+    known = [bool(m.label) or not seen[n, 1:].any() for m, n in zip(found, number)]
+    made = []
+    for i, (mention, n) in enumerate(zip(found, number)):
+        if not known[i]:
+            continue
+        near = [(0, found[j].label) for j in (i - 1, i + 1) if 0 <= j < len(found) and known[j]]
+        others = seen[n].copy()
+        others[mention.label] -= 1
+        if mention.label:
+            others[0] = 0
+        if others.any():
+            near.append((1, int(others.argmax())))
+        made.append(Example(mention.features, mention.label, tuple(near)))
+    return made
+
+
+def fit(given: list[Example], steps: int = 200, pull: float = 0.02) -> Model:
     """Fit the potentials by pseudo-likelihood: each label given the labels next to it.
 
     Weights are pulled towards a start at which mentions of one number or address agree,
-    so that rule holds unless the documents speak against it.
+    so that rule holds unless the examples speak against it.
     """
     prior = np.zeros((2, len(_LABELS), len(_LABELS)))
     prior[1] = 4.0 * np.eye(len(_LABELS))
-    names = {f: i for i, f in enumerate(sorted({f for doc in documents for m in doc for f in m.features}))}
+    names = {f: i for i, f in enumerate(sorted({f for e in given for f in e.features}))}
     if not names:
         return Model({}, prior)
-    rows, labels, near = [], [], []
-    for doc in documents:
-        first = len(labels)
-        rows += [[names[f] for f in m.features] for m in doc]
-        labels += [m.label for m in doc]
-        for a, b, kind in links(doc):
-            near += [(first + a, kind, doc[b].label), (first + b, kind, doc[a].label)]
-    rows, labels = np.array(rows), np.array(labels)
-    at, kind, other = np.array(near, int).reshape(-1, 3).T
+    rows, labels = np.array([[names[f] for f in e.features] for e in given]), np.array([e.label for e in given])
+    at, kind, other = np.array([(i, *near) for i, e in enumerate(given) for near in e.near], int).reshape(-1, 3).T
     target = np.eye(len(_LABELS))[labels]
     weights, pairs = np.zeros((len(names), len(_LABELS))), prior.copy()
     for _ in range(steps):
@@ -196,14 +235,14 @@ def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Model:
 
     def prepare():
         def found(key, value):
-            own = mentions(value or "", pattern_spans(value or ""))[:200]
-            return [(str(key), [(m.start, m.end, m.key, m.features, m.label) for m in own])] if own else []
+            own = examples(mentions(value or "", pattern_spans(value or ""))[:200])
+            return [(str(key), [(e.features, e.label, e.near) for e in own])] if own else []
 
         return found
 
-    schema = "key string, own array<struct<start: int, end: int, key: string, features: array<string>, label: int>>"
+    schema = "key string, own array<struct<features: array<string>, label: int, near: array<struct<edge: int, label: int>>>>"
     rows = flat_map(sample, prepare, schema).collect()
-    return fit([[Mention(m[0], m[1], m[2], tuple(m[3]), m[4]) for m in row.own] for row in sorted(rows, key=lambda row: row.key)])
+    return fit([Example(tuple(e[0]), e[1], tuple(map(tuple, e[2]))) for row in sorted(rows, key=lambda row: row.key) for e in row.own])
 
 
 def find(text: str | None, model: Model) -> tuple[list[Span], list[Span]]:

@@ -59,6 +59,19 @@ def test_repeated_number_takes_the_label_of_its_full_form(spark):
     assert personal.find("order 20240101 1234567", personal.fit([])) == ([], [])
 
 
+@pytest.mark.parametrize("corpus", ["full forms", "with repeats"])
+def test_every_repeat_of_a_number_is_found(spark, corpus):
+    plain = [f"call +1 (017) 555-{i:04d} or mail u{i}@mail.example.com paid by 4111 1111 1111 1111" for i in range(60)]
+    if corpus == "with repeats":
+        plain = [f"{text}{f' or 017 555 {i:04d}' * 20}" for i, text in enumerate(plain)]
+    model = personal.train(docs_of(spark, plain))
+    for full, other, kind in (("+1 (017) 555-7713", "017 555 7713", "phone"), ("4111 1111 1111 1111", "4111.1111.1111.1111", "card")):
+        text = f"first {full}" + f" and {other}" * 50
+        assert personal.masked(text, model) == f"first [{kind}]" + f" and [{kind}]" * 50
+        text = f"{other} and " * 50 + f"last {full}"
+        assert personal.masked(text, model) == f"[{kind}] and " * 50 + f"last [{kind}]"
+
+
 def test_language_on_held_out_texts(spark, small_dir):
     rows = reports.document_languages(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id").where("held_out")
     right, total = rows.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
