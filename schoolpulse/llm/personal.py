@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from schoolpulse.llm.rows import even_sample, flat_map
 KINDS = ("email", "ip", "card", "phone")
 #: Bound of the documents whose mentions the model is fitted on.
 TRAIN_DOCUMENTS = 5_000
+#: Bound of the mentions in each of these documents that the model is fitted on.
+TRAIN_MENTIONS = 200
 #: A further mention needs this much probability for one kind.
 LEAST_PROBABILITY = 0.7
 _LABELS = ("none", *KINDS)
@@ -200,6 +203,12 @@ def examples(found: list[Mention]) -> list[Example]:
     return made
 
 
+def even_choice(given: list[Example], most: int) -> list[Example]:
+    """At most ``most`` examples from anywhere in a text, chosen by a hash of their place."""
+    chosen = sorted(range(len(given)), key=lambda i: zlib.crc32(i.to_bytes(8, "little")))[:most]
+    return [given[i] for i in sorted(chosen)]
+
+
 def fit(given: list[Example], steps: int = 200, pull: float = 0.02) -> Model:
     """Fit the potentials by pseudo-likelihood: each label given the labels next to it.
 
@@ -229,13 +238,17 @@ def fit(given: list[Example], steps: int = 200, pull: float = 0.02) -> Model:
     return Model({name: weights[i] for name, i in names.items()}, pairs)
 
 
-def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Model:
-    """A model from the mentions in about ``TRAIN_DOCUMENTS`` documents, labelled by the patterns."""
+def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", most_mentions: int = TRAIN_MENTIONS) -> Model:
+    """A model from the mentions in about ``TRAIN_DOCUMENTS`` documents, labelled by the patterns.
+
+    Of a document with more than ``most_mentions``, so many from all over its text are used,
+    each with the labels that stand near it in the whole text.
+    """
     sample = even_sample(docs.select(doc_id, text), doc_id, TRAIN_DOCUMENTS)
 
     def prepare():
         def found(key, value):
-            own = examples(mentions(value or "", pattern_spans(value or ""))[:200])
+            own = even_choice(examples(mentions(value or "", pattern_spans(value or ""))), most_mentions)
             return [(str(key), [(e.features, e.label, e.near) for e in own])] if own else []
 
         return found

@@ -72,6 +72,13 @@ def test_every_repeat_of_a_number_is_found(spark, corpus):
         assert personal.masked(text, model) == f"[{kind}] and " * 50 + f"last [{kind}]"
 
 
+def test_model_learns_from_the_end_of_long_texts(spark):
+    text = " ".join(f"order {i:07d}" for i in range(300)) + "".join(f" write to u{i}@mail.example.com" for i in range(300))
+    model = personal.train(docs_of(spark, [text]))
+    assert {"before order", "before to"} <= set(model.features)
+    assert len(personal.even_choice(personal.examples(personal.mentions(text, personal.pattern_spans(text))), 50)) == 50
+
+
 def test_language_on_held_out_texts(spark, small_dir):
     rows = reports.document_languages(spark, small_dir).join(spark.read.parquet(f"{small_dir}/documents.parquet"), "doc_id").where("held_out")
     right, total = rows.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("*")).first()
