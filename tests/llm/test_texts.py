@@ -129,6 +129,15 @@ def test_url_rules_and_words(spark):
     assert len(got) == 22
 
 
+def test_rare_words_count_in_large_corpora(spark):
+    rules = (urls.Rule("bad.net", "/", "block"), urls.Rule("good.net", "/", "allow"))
+    rows = [("http://casino.bad.net/", ""), ("http://library.good.net/", "")] * 3 + [("http://royalecasino.info", "casino royale")]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    pages = pages.union(spark.range(10, 20).select("id", F.lit(None), F.repeat(F.lit("the "), 200_000)))
+    got = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules, urls.train(pages, rules)).collect()}
+    assert got[6] == "block" and got[10] == "allow"
+
+
 @pytest.mark.parametrize("limit", [500_000, 0])
 def test_benchmark_hits_equal_brute_force(spark, limit, monkeypatch):
     monkeypatch.setattr(contamination, "BROADCAST_VALUES", limit)
