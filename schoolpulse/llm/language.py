@@ -16,6 +16,8 @@ MAX_N, COLUMN_BITS = 3, 18
 #: Bounds of the labelled rows a model is fitted on: per language, and of languages.
 TRAIN_ROWS, LANDMARKS, MAX_LANGUAGES = 300, 48, 200
 RIDGE = 1e-2
+#: A text is unlike a language if it shares less than this part of what labelled texts share with it.
+LEAST_LIKENESS = 0.8
 UNKNOWN = "und"
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,6 +56,8 @@ class Model:
     landmarks: np.ndarray
     sizes: np.ndarray
     weights: np.ndarray
+    spoken: np.ndarray  # whether each landmark n-gram occurs in each language
+    least_shared: float  # share of its n-grams that a text in one of the languages has in common with it
 
     def kernel(self, grams: list[np.ndarray]) -> np.ndarray:
         """Shared n-grams of each text and landmark over the geometric mean of their numbers."""
@@ -64,6 +68,17 @@ class Model:
         own_sizes = np.array([max(1, len(own)) for own in grams])
         return (present @ self.landmarks.astype(np.float32)) / np.sqrt(own_sizes[:, None] * self.sizes[None, :])
 
+    def familiar(self, own: np.ndarray) -> bool:
+        """Whether a text with these n-grams may be in one of the languages.
+
+        The measure is the part of its n-grams that the landmarks of one language have too,
+        which doesn't fall for short texts. Without a letter, a text is in no language.
+        """
+        if not len(own) or not self.languages:
+            return len(own) > 0
+        at = self.column[own]
+        return self.spoken[at[at >= 0]].sum(axis=0).max() >= self.least_shared * len(own)
+
     def predict(self, grams: list[np.ndarray]) -> list[tuple[str, float]]:
         if not self.languages:
             return [(UNKNOWN, 0.0)] * len(grams)
@@ -88,9 +103,20 @@ def fit(rows: list[tuple[str, list[int]]]) -> Model:
     landmarks = np.zeros((len(used), len(chosen)), np.uint8)
     for i, row in enumerate(chosen):
         landmarks[column[grams[row]], i] = 1
-    model = Model(languages, column, landmarks, np.array([len(grams[i]) for i in chosen]), np.zeros((len(chosen), len(languages))))
+    sizes, spoken = np.array([len(grams[i]) for i in chosen]), np.zeros((len(used), len(languages)), bool)
+    model = Model(languages, column, landmarks, sizes, np.zeros((len(chosen), len(languages))), spoken, 0.0)
     if not rows:
         return model
+    # Each labelled text is compared with the landmarks of its language other than itself.
+    shared, own_landmarks = [], set(chosen)
+    for k, name in enumerate(languages):
+        times = landmarks[:, [rows[i][0] == name for i in chosen]].sum(axis=1)
+        spoken[:, k] = times > 0
+        for i, (own, _) in enumerate(rows):
+            if own == name:
+                at = column[grams[i]]
+                shared.append((times[at[at >= 0]] > (i in own_landmarks)).sum() / len(at))
+    least_shared = LEAST_LIKENESS * float(np.quantile(shared, 0.01))
     kernel = model.kernel(grams)
     inner = kernel[chosen]
     target = np.array([[1.0 if own == name else -1.0 for name in languages] for own, _ in rows])
@@ -98,7 +124,7 @@ def fit(rows: list[tuple[str, list[int]]]) -> Model:
     weigh = 1 / (target > 0).sum(axis=0)[[languages.index(own) for own, _ in rows]]
     system = kernel.T @ (kernel * weigh[:, None]) + RIDGE / len(chosen) * inner + 1e-8 * np.eye(len(chosen))
     weights = np.linalg.solve(system, kernel.T @ (target * weigh[:, None]))
-    return Model(languages, column, landmarks, model.sizes, weights.astype(np.float32))
+    return Model(languages, column, landmarks, sizes, weights.astype(np.float32), spoken, least_shared)
 
 
 def train(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> Model:
