@@ -112,6 +112,6 @@ def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of vocabulary pieces, a hash of their ids, and the round trip."""
+    """Each document's vocabulary piece ids, their number and hash, and the round trip."""
     found = pieces.encode(_table(spark, folder, "documents"), pieces.load())
-    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "restored")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "restored", "ids")

@@ -32,6 +32,11 @@ def test_pieces_equal_the_library(spark):
     assert {r.doc_id: r.text for r in pieces.decode(got, vocabulary).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_report_returns_piece_ids(spark, tiny_dir):
+    rows = reports.document_pieces(spark, tiny_dir).collect()
+    assert rows and all(len(row.ids) == row.n_pieces for row in rows)
+
+
 def test_unigram_vocabulary_takes_the_lightest_path():
     vocabulary = pieces.Vocabulary(tuple((p, i, s) for i, (p, s) in enumerate({"▁": -2.0, "a": -3.0, "b": -3.0, "ab": -3.0, "▁a": -2.5, "ba": -9.0}.items())), tuple(range(300, 556)), False)
     transducer = pieces.Transducer(vocabulary)
