@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.llm import contamination, language, licenses, passages, personal, pieces, quality, simhash, substrings, urls
+from schoolpulse.llm import alignment, contamination, language, licenses, merkle, passages, personal, pieces, quality, shards, simhash, substrings, urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,3 +117,41 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's vocabulary piece ids, their number and hash, and the round trip."""
     found = pieces.encode(_table(spark, folder, "documents"), pieces.load())
     return found.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "restored", "ids")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies stand side by side in each document.
+
+    The files are those of the folder named by TOKENIZER_DIR.
+    """
+    byte_file, piece_file = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", pieces.MODEL_FILE))
+    found = alignment.align(spark, _table(spark, folder, "documents"), byte_file, piece_file)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+SHARDS = 24
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document; every shard holds the corpus's mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = _table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = shards.interleave(sizes, SHARDS, "source", ["doc_id", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof against the corpus's root digest, tried on a copy.
+
+    In the copies of a fifth of the documents the letters A-Z of the text are lower-cased.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaf, copy = merkle.row_digest(*fields, "text"), merkle.row_digest(*fields, F.when(changed, lowered).otherwise(F.col("text")))
+    rows = _table(spark, folder, "documents").select("source", "doc_id", leaf.alias("leaf"), copy.alias("copy"))
+    found = merkle.prove(spark, rows, "source", "doc_id", "leaf", "copy")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
