@@ -1,7 +1,7 @@
 """Which tokens of one tokenizer stand where tokens of another do, over a whole corpus.
 
 Both tokenizers cut the same bytes, so their tokens can be laid side by side by the byte
-offsets at which they end. Documents are worked on in chunks of a few megabytes, as Arrow
+offsets at which they end. Documents are worked on in chunks of about a megabyte, as Arrow
 columns: token lists are flattened, running sums of token lengths give the offsets, and a hash
 join on (document, offset) finds where both sides end a token. Each chunk also counts its
 pairs of linked ids; Spark adds the counts up and hands every chunk the totals of its own pairs.
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from schoolpulse.llm.rows import written
 
 #: Bytes of text aligned at a time; a longer text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: How a byte-level vocabulary splits text into words before it merges bytes.
 WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SPACE_MARK = "▁"
