@@ -19,6 +19,9 @@ from schoolpulse.operators.ordering import with_position
 
 #: Nodes hashed into one parent, the letters of a digest, and the number of the tree of sources.
 FAN_OUT, DIGEST, TOP = 16, 64, -1
+#: Leaves that pass a node in one lane. Near the root all leaves meet in a few nodes; a node has a
+#: copy for each of its lanes, so that these leaves stay spread over many tasks.
+LANE = 4096
 
 
 def row_digest(*fields: Column | str) -> Column:
@@ -51,7 +54,7 @@ def _parents(nodes: DataFrame) -> DataFrame:
     joined = (
         nodes.where("peers > 1")
         .groupBy("tree", (F.col("height") + 1).alias("height"), F.floor(F.col("place") / FAN_OUT).alias("place"))
-        .agg(F.ceil(F.first("peers") / FAN_OUT).alias("peers"), F.array_join(run.hash, "").alias("children"))
+        .agg(F.ceil(F.first("peers") / FAN_OUT).alias("peers"), F.sum("below").alias("below"), F.array_join(run.hash, "").alias("children"))
     )
     return joined.withColumn("hash", F.sha2("children", 256))
 
@@ -71,9 +74,9 @@ def _levels(spark: SparkSession, nodes: DataFrame, widest: int) -> list[DataFram
 # siblings met since, which all of them share.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT parent, leaves, '' AS run, '' AS above, CAST(NULL AS STRING) AS hash, 0 AS steps FROM {runs}
+  SELECT parent, 0L AS lane, leaves, '' AS run, '' AS above, CAST(NULL AS STRING) AS hash, 0 AS steps FROM {runs}
   UNION ALL
-  SELECT n.parent,
+  SELECT n.parent, pmod(xxhash64(c.leaves[0].leaf), n.parent_lanes),
     transform(c.leaves, l -> named_struct(
       'row', l.row, 'leaf', l.leaf, 'start', l.start, 'slot', n.slot,
       'folded', sha2(concat(left(n.children, {digest} * l.slot), l.folded, substr(n.children, {digest} * (l.slot + 1) + 1)), 256),
@@ -81,7 +84,7 @@ WITH RECURSIVE climb AS (
     if(c.steps = 0, n.children, c.run),
     if(c.steps = 0, '', concat(c.above, left(n.children, {digest} * c.leaves[0].slot), substr(n.children, {digest} * (c.leaves[0].slot + 1) + 1))),
     n.hash, c.steps + 1
-  FROM climb c JOIN {nodes} n ON n.node = c.parent
+  FROM climb c JOIN {nodes} n ON n.node = c.parent AND n.lane = c.lane
 )
 SELECT * FROM climb WHERE parent IS NULL
 """
@@ -122,14 +125,14 @@ def prove(spark: SparkSession, rows: DataFrame, source: str, order: str, leaf: s
     leaves = written(
         spark,
         join_on_keys(ranked, names, ["tree_name"]).select(
-            "tree", F.lit(0).alias("height"), (F.col("rank") - F.col("first")).alias("place"), "peers", F.col("leaf").alias("hash"), "row", "copy"
+            "tree", F.lit(0).alias("height"), (F.col("rank") - F.col("first")).alias("place"), "peers", F.lit(1).cast("long").alias("below"), F.col("leaf").alias("hash"), "row", "copy"
         ),
         "merkle-leaves",
     )
     levels = _levels(spark, leaves, size.widest)
-    roots = [level.where("peers = 1").select("tree", "hash") for level in (leaves, *levels)]
+    roots = [level.where("peers = 1").select("tree", "below", "hash") for level in (leaves, *levels)]
     top = reduce(DataFrame.union, roots).select(
-        F.lit(TOP).cast("long").alias("tree"), F.lit(0).alias("height"), F.col("tree").alias("place"), F.lit(size.trees).cast("long").alias("peers"), "hash"
+        F.lit(TOP).cast("long").alias("tree"), F.lit(0).alias("height"), F.col("tree").alias("place"), F.lit(size.trees).cast("long").alias("peers"), "below", "hash"
     )
     levels += _levels(spark, top, size.trees)
 
@@ -140,7 +143,7 @@ def prove(spark: SparkSession, rows: DataFrame, source: str, order: str, leaf: s
         .agg(F.collect_list("own").alias("leaves"))
     )
     if not levels:  # no row, or only one, which is the root
-        levels = [leaves.select("tree", "height", "place", "peers", F.lit("").alias("children"), "hash").where("false")]
+        levels = [leaves.select("tree", "height", "place", "peers", "below", F.lit("").alias("children"), "hash").where("false")]
     nodes = _linked(reduce(DataFrame.unionByName, levels), size.trees).select(
         F.struct(F.col("tree").cast("long").alias("tree"), F.col("height").cast("int").alias("height"), F.col("place").cast("long").alias("place")).alias("node"),
         "parent",
@@ -148,8 +151,15 @@ def prove(spark: SparkSession, rows: DataFrame, source: str, order: str, leaf: s
         "hash",
         "children",
         ((F.col("tree") == TOP) & (F.col("height") == 1)).alias("subroots"),
+        F.ceil(F.col("below") / LANE).alias("lanes"),
     )
-    found = _climbed(spark, runs, written(spark, nodes, "merkle-nodes")).withColumn("own", F.explode("leaves"))
+    nodes = written(spark, nodes, "merkle-nodes")
+    # Only the few nodes near the root have several lanes.
+    busy = nodes.where("lanes > 1").select(F.col("node").alias("parent"), F.col("lanes").alias("parent_lanes"))
+    nodes = nodes.join(busy, "parent", "left").withColumns(
+        {"parent_lanes": F.coalesce("parent_lanes", F.lit(1).cast("long")), "lane": F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1))}
+    )
+    found = _climbed(spark, runs, written(spark, nodes, "merkle-lanes")).withColumn("own", F.explode("leaves"))
     start, run = F.col("own.start") * DIGEST, F.col("run")
     siblings = F.concat(F.left(run, start), F.substr(run, start + DIGEST + 1), F.col("above"))
     root = F.coalesce("hash", "own.leaf")

@@ -45,6 +45,7 @@ def brute_force(rows):
 
 
 CASES = {
+    "more than one lane": [("a", i) for i in range(5000)] + [("b", 1)],
     "several levels": [("b", i) for i in range(300)] + [("é", i) for i in range(17)] + [("z", 1), (None, 4), (None, None), ("b", 5), ("", 2)],
     "many sources of one row": [(f"s{i}", i) for i in range(40)],
     "one source": [(None, i) for i in range(20)],
