@@ -103,7 +103,9 @@ def _ends(tokens: pa.ListArray, written_as: pa.Array, side: str) -> pa.Table:
     running = pc.cumulative_sum(pc.binary_length(written_as).take(tokens.flatten()).cast(pa.int64()))
     ends = np.append(0, running.to_numpy())  # of each token in the whole chunk, from which its document's start is taken
     start = pa.array(ends[tokens.offsets.to_numpy()[:-1] - tokens.offsets[0].as_py()])
-    return pa.table({"doc": doc, "end": pc.subtract(running, start.take(doc)), side: tokens.flatten(), f"at_{side}": running})
+    end = pc.subtract(running, start.take(doc))
+    # Narrow columns make the join cheaper; a text has under 2 GB.
+    return pa.table({"doc": doc.cast(pa.int32()), "end": end.cast(pa.int32()), side: tokens.flatten(), f"at_{side}": running.cast(pa.int32())})
 
 
 def links(a: pa.ListArray, b: pa.ListArray, bytes_a: pa.Array, bytes_b: pa.Array) -> pa.Table:

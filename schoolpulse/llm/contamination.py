@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.rows import written
+from schoolpulse.llm.rows import text_key, written
 
 WINDOW_WORDS = 13
 #: Tables of up to this many values are broadcast; larger ones are joined by a shuffle.
@@ -55,10 +55,11 @@ def benchmark_hits(
     ``n_hit`` counts the document's words inside any occurrence of a window of ``width``
     consecutive item words; ``items`` lists the ids (as text, sorted) of the items whose
     windows occur. Documents with null or empty text have no words and no hits, as has
-    every document if there are no items. Repeated rows each get the full result. Other
-    columns of either table are ignored.
+    every document if there are no items. Repeated rows each get the full result, as do rows
+    without an id or with another row's id. Other columns of either table are ignored.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), words(F.col(text)).alias("words")).withColumn("n_words", F.size("words"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), text_key(doc_id, text).alias("key"), words(F.col(text)).alias("words"))
+    texts = texts.withColumn("n_words", F.size("words"))
     windows = written(spark, item_windows(items, width, item_id, item_text), "windows")
 
     vocabulary = written(spark, windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
@@ -78,18 +79,18 @@ def benchmark_hits(
     )
 
     places = (
-        texts.select("doc_id", "n_words", F.posexplode("words").alias("at", "word"))
+        texts.select("key", "n_words", F.posexplode("words").alias("at", "word"))
         .join(_small(tokens, F.size("window") + F.size("items")), "word")
         .withColumn("start", F.col("at") - F.col("offset"))
         .where((F.col("start") >= 0) & (F.col("start") + F.size("window") <= F.col("n_words")))
-        .select("doc_id", F.struct("start", "window", "items").alias("place"))
+        .select("key", F.struct("start", "window", "items").alias("place"))
     )
-    suspects = written(spark, places.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "suspects")
+    suspects = written(spark, places.groupBy("key").agg(F.collect_set("place").alias("places")), "suspects")
 
     found = F.filter("places", lambda p: F.slice("words", p.start + 1, F.size(p.window)) == p.window)
     covered = F.transform("found", lambda p: F.sequence(p.start, p.start + F.size(p.window) - 1))
     checked = (
-        texts.join(suspects, "doc_id", "left")
+        texts.join(suspects, "key", "left")
         .select("doc_id", "n_words", F.coalesce(found, F.array()).alias("found"))
         .select(
             "doc_id",

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolpulse.llm.repeats import covered, repeated_windows
+from schoolpulse.llm.repeats import ROW, covered, keyed_texts, repeated_windows
 from schoolpulse.llm.rows import flat_map
 from schoolpulse.llm.suffixes import suffix_array
 
@@ -90,11 +90,11 @@ def remove_repeated_passages(
     Removes every byte covered by a ``width``-byte string that also starts anywhere else in
     the corpus, the same document included. Strings are judged on the input and never cross
     documents. ``spans`` are the maximal removed runs as (start, end) bytes, ``kept`` is what
-    remains, which may cut a character in two. Null and empty texts have no bytes. Rows that
-    repeat a document with its id count as copies of each other; rows
-    without an id stay whole and count for no other row.
+    remains, which may cut a character in two. Null and empty texts have no bytes. Every row is
+    a document: repeated rows are copies of each other, and rows without an id or with
+    another row's id are treated like any other.
     """
-    texts = docs.selectExpr(f"`{doc_id}` as doc_id", f"`{text}` as text")
+    texts = keyed_texts(docs, doc_id, text)
     runs = repeated_windows(
         spark,
         texts,
@@ -117,4 +117,4 @@ def remove_repeated_passages(
         return remove
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    return flat_map(texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs"), prepare, schema)
+    return flat_map(texts.join(runs, ROW, "left").select("doc_id", "text", "runs"), prepare, schema)

@@ -18,13 +18,14 @@ MAX_REPEATED_SHARE = 0.5
 #: lowest, highest). A compressor finds more to share in longer texts, so the band rises.
 BANDS = ((0, 0.0, 2.0), (100, 0.85, 2.5), (300, 1.2, 3.0), (1_000, 1.3, 3.5), (3_000, 1.4, 4.0), (10_000, 1.5, 5.0))
 CHUNK_BYTES = 4_096
-#: A text fails if more than this share of its full chunks lies outside their band.
-MAX_BAD_CHUNKS = 0.5
+#: A text fails if more than this share of its bytes stands in chunks outside their band. Texts
+#: labelled as good have no such chunk at all; a little leaves room for a table or a quoted code.
+MAX_BAD_SHARE = 0.2
 ZSTD_LEVEL = 3
 
 COLUMNS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, ratio double, bad_chunks double"
+    "base_failed boolean, kept boolean, ratio double, bad_share double"
 )
 
 
@@ -55,13 +56,12 @@ def in_band(n_bytes: int, ratio: float) -> bool:
 
 
 def compression(raw: bytes, compress: Callable[[bytes], bytes]) -> tuple[float, float]:
-    """The ratio over the whole text, and the share of full chunks outside their band."""
+    """The ratio over the whole text, and the share of it in chunks outside the band for their length."""
     if not raw:
         return 1.0, 0.0
-    ratio = len(raw) / len(compress(raw))
-    starts = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES) if len(raw) >= 2 * CHUNK_BYTES else ()
-    bad = sum(not in_band(CHUNK_BYTES, CHUNK_BYTES / len(compress(raw[at : at + CHUNK_BYTES]))) for at in starts)
-    return ratio, bad / max(1, len(starts))
+    chunks = [raw[at : at + CHUNK_BYTES] for at in range(0, len(raw), CHUNK_BYTES)]
+    bad = sum(len(chunk) for chunk in chunks if not in_band(len(chunk), len(chunk) / len(compress(chunk))))
+    return len(raw) / len(compress(raw)), bad / len(raw)
 
 
 def judge(text: str | None, compress: Callable[[bytes], bytes]) -> tuple:
@@ -74,7 +74,7 @@ def judge(text: str | None, compress: Callable[[bytes], bytes]) -> tuple:
     n_repeat = repeated_words(words)
     failed = len(words) < MIN_WORDS or n_repeat > MAX_REPEATED_SHARE * len(words)
     ratio, bad = compression(raw, compress)
-    kept = not failed and in_band(len(raw), ratio) and bad <= MAX_BAD_CHUNKS
+    kept = not failed and in_band(len(raw), ratio) and bad <= MAX_BAD_SHARE
     return len(words), word_chars, n_symbols, repeated_lines(raw), n_repeat, failed, kept, ratio, bad
 
 
@@ -83,8 +83,9 @@ def quality_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     Words are split at ASCII white space. ``base_failed`` marks texts of under 50 words and
     texts of which over half the words stand in repeated 3-word windows. ``kept`` also asks
-    that the zstandard ratio of the whole text, and of at least half its 4 KiB chunks, lies
-    in the band for its length: repetitive text compresses too well, noise hardly at all.
+    that the zstandard ratio of the whole text, and of the 4 KiB chunks that make up all but a
+    fifth of it, lies in the band for its length: repetitive text compresses too well, noise
+    hardly at all. The last chunk may be shorter; it is checked too.
     Null and empty texts have no words and fail; repeated rows are judged alike; other
     columns are ignored.
     """

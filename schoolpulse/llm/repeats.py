@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from schoolpulse.llm.rows import bounded_groups, flat_map, map_columns, written
+from schoolpulse.llm.rows import bounded_groups, flat_map, map_columns, text_key, written
 
 #: Symbols hashed at a time, and different blocks of one core compared in one task.
 SYMBOLS_AT_ONCE, GROUP_PART = 1 << 19, 5_000
@@ -85,6 +85,16 @@ def blocks(symbols: np.ndarray, width: int, core: int) -> tuple[np.ndarray, ...]
     return tuple(np.concatenate(column) for column in zip(*found)) if found else (np.zeros(0, np.int64),) * 5
 
 
+#: What tells the rows of :func:`keyed_texts` apart. A hash alone would meet another sooner or later.
+ROW = ["id", "twin"]
+
+
+def keyed_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """(doc_id, text, id, twin): documents with a key for each row that is never null."""
+    own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return own.withColumns({"id": F.coalesce("doc_id", F.lit(0).cast("long")), "twin": text_key("doc_id", "text")})
+
+
 def repeated_windows(
     spark: SparkSession,
     texts: DataFrame,
@@ -94,42 +104,43 @@ def repeated_windows(
     cut: Callable[[str], Callable[[int, int], bytes]],
     decide: Decide,
 ) -> DataFrame:
-    """(doc_id, runs): for each document with repeats, the windows that also start elsewhere.
+    """(id, twin, runs): for each document with repeats, the windows that also start elsewhere.
 
-    ``texts`` has the columns (doc_id, text). ``symbols`` turns a text into an array of
+    ``texts`` comes from :func:`keyed_texts`. ``symbols`` turns a text into an array of
     64-bit symbols, ``cut`` into a function that returns the bytes of a block by its first
     and last symbol, and ``decide`` compares the differing blocks of one core. ``runs`` holds
-    (first, last) window starts. Texts without an id are left out.
+    (first, last) window starts.
     """
 
     def prepare():
-        def found(ids, values):
+        def found(ids, twins, values):
             rows = [blocks(symbols(value or ""), width, core) for value in values]
-            owners = np.repeat(np.array(ids, np.int64), [len(row[0]) for row in rows])
-            return owners, *(np.concatenate(column) for column in zip(*rows))
+            sizes = [len(row[0]) for row in rows]
+            owners = (np.repeat(np.array(keys, np.int64), sizes) for keys in (ids, twins))
+            return *owners, *(np.concatenate(column) for column in zip(*rows))
 
         return found
 
-    schema = "doc_id long, first int, windows int, lead int, key long, whole long"
-    every = written(spark, map_columns(texts.where("doc_id is not null"), prepare, schema), "blocks")
+    schema = "id long, twin long, first int, windows int, lead int, key long, whole long"
+    every = written(spark, map_columns(texts.select(*ROW, "text"), prepare, schema), "blocks")
     keys = every.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ")).where("n > 1").drop("n")
     # A table of its own lets Spark split the rows of a hot core in the join.
     shared = written(spark, every.join(written(spark, keys, "shared-cores"), "key"), "shared-blocks")
 
     # One block stands for all its copies.
     differing = shared.where("differ")
-    distinct = differing.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "windows", "lead")).alias("at"))
-    wanted = distinct.groupBy("at.doc_id").agg(F.collect_list(F.struct("key", "whole", "copies", "at.first", "at.windows", "at.lead")).alias("wanted"))
+    distinct = differing.groupBy("key", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*ROW, "first", "windows", "lead")).alias("at"))
+    wanted = distinct.groupBy("at.id", "at.twin").agg(F.collect_list(F.struct("key", "whole", "copies", "at.first", "at.windows", "at.lead")).alias("wanted"))
 
     def prepare_blocks():
-        def found(_, value, rows):
+        def found(value, rows):
             block = cut(value)
             return [(r["key"], r["whole"], r["copies"], r["lead"], block(r["first"], r["first"] + r["windows"] + width - 1)) for r in rows]
 
         return found
 
     cuts = flat_map(
-        texts.join(wanted, "doc_id").select("doc_id", "text", "wanted"),
+        texts.join(wanted, ROW).select("text", "wanted"),
         prepare_blocks,
         "key long, whole long, copies long, lead int, block binary",
     )
@@ -142,9 +153,9 @@ def repeated_windows(
         return found
 
     compared = flat_map(bounded_groups(cuts, ["key"], GROUP_PART, spread="whole"), prepare_groups, "key long, whole long, from int, to int")
-    partly = differing.join(compared, ["key", "whole"]).select("doc_id", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
-    wholly = shared.where("not differ").select("doc_id", "first", (F.col("first") + F.col("windows") - 1).alias("last"))
-    return wholly.union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    partly = differing.join(compared, ["key", "whole"]).select(*ROW, (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
+    wholly = shared.where("not differ").select(*ROW, "first", (F.col("first") + F.col("windows") - 1).alias("last"))
+    return wholly.union(partly).groupBy(*ROW).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
 def covered(n: int, runs: list, width: int) -> np.ndarray:

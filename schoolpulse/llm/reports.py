@@ -38,7 +38,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality figures of each document, and whether it is fit for training."""
-    return quality.quality_rules(_table(spark, folder, "documents")).drop("ratio", "bad_chunks")
+    return quality.quality_rules(_table(spark, folder, "documents")).drop("ratio", "bad_share")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

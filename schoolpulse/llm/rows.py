@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,9 +71,12 @@ def edit_batches(frame: DataFrame, prepare: Callable[[], Callable[[pa.RecordBatc
     return frame.mapInArrow(run, frame.schema)
 
 
-def without(frame: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
-    """Rows of ``frame`` whose ``key`` is not in the one column of ``dropped``; null keys stay."""
-    return frame.join(dropped.toDF(key), key, "left_anti")
+def text_key(doc_id: Column | str, text: Column | str) -> Column:
+    """Tells a document's row from others, also where ids are missing or used twice.
+
+    Rows that are equal in both columns are copies of one another and share it.
+    """
+    return F.xxhash64(doc_id, text)
 
 
 def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:

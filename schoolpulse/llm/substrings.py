@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from schoolpulse.llm.repeats import covered, repeated_windows
+from schoolpulse.llm.repeats import ROW, covered, keyed_texts, repeated_windows
 from schoolpulse.llm.rows import flat_map
 
 WIDTH, CORE = 35, 8
@@ -68,11 +68,11 @@ def remove_repeated_words(
     Removes every word covered by ``width`` consecutive words that also start anywhere else in
     the corpus, the same document included. Windows are judged on the input and never cross
     documents. Words are split at ASCII white space; ``kept`` holds the others, joined by
-    single spaces. Null and empty texts have no words. Rows that repeat a document with its id
-    count as copies of each other; rows
-    without an id stay whole and count for no other row.
+    single spaces. Null and empty texts have no words. Every row is a document: repeated
+    rows are copies of each other, and rows without an id or with another row's id are treated
+    like any other.
     """
-    texts = docs.selectExpr(f"`{doc_id}` as doc_id", f"`{text}` as text")
+    texts = keyed_texts(docs, doc_id, text)
     runs = repeated_windows(spark, texts, width, core, _hashes, _cutter, lambda members: parse_blocks(members, width))
 
     def prepare():
@@ -85,5 +85,5 @@ def remove_repeated_words(
         return remove
 
     return flat_map(
-        texts.join(runs, "doc_id", "left").select("doc_id", "text", "runs"), prepare, "doc_id long, n_words long, n_removed long, kept string"
+        texts.join(runs, ROW, "left").select("doc_id", "text", "runs"), prepare, "doc_id long, n_words long, n_removed long, kept string"
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from schoolpulse.llm.rows import flat_map, written
 
-LONGEST_WORD = 24
 ALLOW, BLOCK = "allow", "block"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -59,15 +58,14 @@ class Segmenter:
 
     def __init__(self, counts: dict[str, int], total: int | None = None) -> None:
         total = (sum(counts.values()) if total is None else total) + 1
-        self.cost = {word: -math.log(n / total) for word, n in counts.items() if len(word) <= LONGEST_WORD}
+        self.cost = {word: -math.log(n / total) for word, n in counts.items()}
         self.unknown = math.log(total) + 2.0  # for each letter outside a known word
 
     def split(self, name: str) -> tuple[str, ...]:
         """Viterbi over all ways to cut ``name`` into words of the unigram model."""
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
-            starts = range(max(0, end - LONGEST_WORD), end)
-            best.append(min((best[start][0] + self.cost.get(name[start:end], self.unknown * (end - start)), start) for start in starts))
+            best.append(min((best[start][0] + self.cost.get(name[start:end], self.unknown * (end - start)), start) for start in range(end)))
         words, end = [], len(name)
         while end:
             start = best[end][1]
@@ -82,12 +80,13 @@ class Model:
 
     words: DataFrame  # word, count
     total: int  # of all words
+    longest: int  # letters of the longest word
     tokens: DataFrame  # token, and its count in allowed and in blocked urls
     prior: float  # log-odds of blocked to allowed urls
     unseen: float  # log-odds of a token without any count
 
 
-def _with_tokens(names: DataFrame, words: DataFrame, total: int) -> DataFrame:
+def _with_tokens(names: DataFrame, words: DataFrame, total: int, longest: int) -> DataFrame:
     """``names`` with one row for each word of the column ``name``, as ``token`` marked by ``part``.
 
     Each distinct name meets the counts of just those words that stand in it.
@@ -97,7 +96,7 @@ def _with_tokens(names: DataFrame, words: DataFrame, total: int) -> DataFrame:
 
     def prepare_parts():
         def parts(name):
-            ends = ((i, j) for i in range(len(name)) for j in range(i + 2, min(len(name), i + LONGEST_WORD) + 1))
+            ends = ((i, j) for i in range(len(name)) for j in range(i + 2, min(len(name), i + longest) + 1))
             return [(name, part) for part in {name[i:j] for i, j in ends}]
 
         return parts
@@ -122,7 +121,7 @@ def train(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url", html: str
     plain = F.regexp_replace(F.col(html), r"<[^>]*>", " ")
     words = pages.select(F.explode(F.split(F.lower(plain), r"[^\p{L}]+")).alias("word")).where(F.length("word") > 1)
     words = written(spark, words.groupBy("word").count(), "page-words")
-    total = words.agg(F.sum("count")).first()[0] or 0
+    total, longest = (n or 0 for n in words.agg(F.sum("count"), F.max(F.length("word"))).first())
 
     def prepare():
         def names(value):
@@ -138,10 +137,10 @@ def train(pages: DataFrame, rules: tuple[Rule, ...], url: str = "url", html: str
     decided = flat_map(pages.select(url), prepare, "verdict string, part string, name string")
     decided = written(spark, decided.groupBy("verdict", "part", "name").count(), "decided-names")
     allowed, blocked = (n or 0 for n in decided.where("name is null").agg(count(ALLOW), count(BLOCK)).first())
-    tokens = _with_tokens(decided.where("name is not null"), words, total).groupBy("token").agg(count(ALLOW), count(BLOCK))
+    tokens = _with_tokens(decided.where("name is not null"), words, total, longest).groupBy("token").agg(count(ALLOW), count(BLOCK))
     tokens = written(spark, tokens, "url-tokens")
     size, allow, block = (n or 0 for n in tokens.agg(F.count("*"), F.sum(ALLOW), F.sum(BLOCK)).first())
-    return Model(words, total, tokens, math.log((blocked + 1) / (allowed + 1)), math.log((allow + size + 1) / (block + size + 1)))
+    return Model(words, total, longest, tokens, math.log((blocked + 1) / (allowed + 1)), math.log((allow + size + 1) / (block + size + 1)))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], model: Model, page_id: str = "page_id", url: str = "url") -> DataFrame:
@@ -169,7 +168,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], model: Model, page_id:
 
     # Log-odds are summed as whole billionths, so that the order of rows doesn't matter.
     odds = F.log((F.coalesce(BLOCK, F.lit(0)) + 1) / (F.coalesce(ALLOW, F.lit(0)) + 1)) + model.unseen
-    tokens = _with_tokens(runs.select("part", "name").distinct(), model.words, model.total).join(model.tokens, "token", "left")
+    tokens = _with_tokens(runs.select("part", "name").distinct(), model.words, model.total, model.longest).join(model.tokens, "token", "left")
     weights = written(spark, tokens.groupBy("part", "name").agg(F.sum(F.round(odds * 1e9).cast("long")).alias("odds")), "name-odds")
     scores = written(spark, runs.join(weights, ["part", "name"]).groupBy("host", "path").agg(F.sum("odds").alias("odds")), "address-odds")
 

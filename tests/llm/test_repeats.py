@@ -109,11 +109,21 @@ def test_rows_without_an_id(spark):
     text = " ".join(map(str, range(100)))
     rows = spark.createDataFrame([(None, text, "", 1), (None, text, "", 1), (3, text, "", 1), (3, text, "", 1), (4, "x", "", 1), (None, "y", "", 1)], DOCS)
     removed = {(r.doc_id, r.n_words): r.n_removed for r in substrings.remove_repeated_words(spark, rows).collect()}
-    assert removed == {(None, 100): 0, (3, 100): 100, (4, 1): 0, (None, 1): 0}
+    assert removed == {(None, 100): 100, (3, 100): 100, (4, 1): 0, (None, 1): 0}
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(spark, rows).collect())
     assert found == [(0, 0), (0, 3), (0, 3), (3, 3), (3, 3), (4, 4)]
 
 
+def test_missing_and_shared_ids_equal_brute_force(spark):
+    texts = made_up_texts(8)
+    rows = spark.createDataFrame([((None, 0, 1, i)[i % 4], t, "clash", 1) for i, t in enumerate(texts)], DOCS)
+    raw, words = [(t or "").encode() for t in texts], [(t or "").encode().split() for t in texts]
+    want = Counter(np.frombuffer(t, np.uint8)[~gone].tobytes() for t, gone in zip(raw, covered_by_repeats(raw, 80)))
+    assert Counter(bytes(r.kept) for r in passages.remove_repeated_passages(spark, rows, width=80, core=20).collect()) == want
+    want = Counter(b" ".join(w for w, out in zip(own, gone) if not out) for own, gone in zip(words, covered_by_repeats(words, 12)))
+    assert Counter(r.kept.encode() for r in substrings.remove_repeated_words(spark, rows, width=12, core=4).collect()) == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(spark, none).count() == 0

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
+import re
 
 import pytest
 import sentencepiece
@@ -119,6 +121,32 @@ def test_quality_figures():
     table = " ".join(f"row {i:05d}" for i in range(3000))
     assert [quality.judge(t, compress)[5:7] for t in (None, prose, table)] == [(True, False), (False, True), (False, False)]
     assert not quality.in_band(50_000, 1.01)
+    # Noise is found in any chunk, the last and shorter one too.
+    noise = base64.b64encode(pick.randbytes(3_000)).decode()
+    half = prose[:4_000] + "\n" + " ".join(noise[i : i + 50] for i in range(0, 4_000, 50))
+    assert quality.judge(half, compress)[5:7] == (False, False)
+
+
+def test_quality_figures_equal_a_plain_count(spark):
+    pick = random.Random(12)
+    parts = ["a", "b c", "#$", "é漢", " ", "\n", "\n\n", "\t", "x&y", "\u00a0", "a b c\n", "\x1c"]
+    texts = [None, ""] + ["".join(pick.choices(parts, k=pick.randrange(120))) for _ in range(200)]
+    for row in quality.quality_rules(docs_of(spark, texts)).collect():
+        text = texts[row.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) for k in range(3) if windows.count(w) > 1}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        want = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert tuple(row)[1:6] == want
+        assert row.base_failed == (want[0] < 50 or 100 * want[4] > 50 * want[0])
+
+
+def test_operators_take_empty_tables(spark):
+    none = docs_of(spark, [])
+    assert quality.quality_rules(none).count() == licenses.license_notices(none).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert urls.judge_urls(pages, reports.URL_RULES, urls.train(pages, reports.URL_RULES)).count() == 0
 
 
 def test_url_rules_and_words(spark):
@@ -155,7 +183,11 @@ def test_benchmark_hits_equal_brute_force(spark, limit, monkeypatch):
         for s in range(max(1, len(own) - 4) if own else 0):
             windows.setdefault(tuple(own[s : s + 5]), set()).add(str(i))
     table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    for row in contamination.benchmark_hits(spark, docs_of(spark, texts), table, width=5).collect():
+    docs = docs_of(spark, texts)
+    unnamed = contamination.benchmark_hits(spark, docs.withColumn("doc_id", F.lit(None).cast("long")), table, width=5)
+    found = contamination.benchmark_hits(spark, docs, table, width=5)
+    assert sorted(map(str, unnamed.drop("doc_id").collect())) == sorted(map(str, found.drop("doc_id").collect()))
+    for row in found.collect():
         own = "".join(c if c.isalnum() else " " for c in (texts[row.doc_id] or "").lower()).split()
         hits = [(s, w) for s in range(len(own)) for w in windows if tuple(own[s : s + len(w)]) == w]
         covered = {s + i for s, w in hits for i in range(len(w))}
