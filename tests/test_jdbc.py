@@ -1,51 +1,79 @@
-"""The JDBC reader's slicing, checked with a stand-in for the database reader.
+"""Database reads in slices, checked with a stand-in for the database.
 
 No database runs in the tests: ``DataFrameReader.jdbc`` is replaced by a function that
-records its arguments and serves made-up frames.
+answers the same queries from a made-up frame, with Spark's own SQL.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import DataFrameReader
 
 from schoolpulse.sources import jdbc
 from schoolpulse.sources.schemas import SCHEMAS
 from tests import builders as b
 
+URL = "jdbc:example://db"
+
+
+@pytest.fixture
+def served(spark, monkeypatch):
+    """Serve frames as database tables; returns the row counts of all slices read."""
+    sizes: list[int] = []
+
+    def jdbc_read(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, predicates=None, properties=None):
+        assert url == URL and properties == {"user": "u"}
+        if predicates is None:
+            return spark.sql(f"SELECT * FROM {table}")
+        parts = [spark.table(table).where(p) for p in predicates]
+        sizes.extend(part.count() for part in parts)
+        found = parts[0]
+        for part in parts[1:]:
+            found = found.union(part)
+        return found
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc_read)
+    return sizes
+
+
+def read(spark, frame, name, slices):
+    frame.createOrReplaceTempView("rpt_source")
+    return jdbc.read_jdbc_table(spark, URL, "rpt_source", {"user": "u"}, name, slices)
+
 
-def fake_reader(monkeypatch, table_df, bounds):
-    calls = []
+def test_ids_are_dealt_out_by_remainder(spark, served):
+    users = b.users(spark, *[{"user_id": i} for i in range(-3, 97)], {"user_id": None}, {"user_id": None}, {"user_id": 5})
+    found = read(spark, users, "users", 8)
+    assert found.schema == SCHEMAS["users"]
+    assert Counter(found.collect()) == Counter(users.collect())
+    assert len(served) == 9 and served[-1] == 2 and max(served[:-1]) <= 15
 
-    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, predicates=None, properties=None):
-        calls.append({"url": url, "table": table, "column": column, "lower": lowerBound, "upper": upperBound, "parts": numPartitions})
-        if table.startswith("(SELECT MIN"):
-            return table_df.sparkSession.createDataFrame([bounds], "lo long, hi long")
-        return table_df
 
-    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
-    return calls
+def test_days_are_sliced_evenly_whatever_school_or_season(spark, served):
+    # One school has almost all rows and May has most of them; some days are impossible or missing.
+    rows = [{"month": 5, "day": d, "center_id": 1} for d in range(1, 31) for _ in range(20)]
+    rows += [{"year": 2023, "month": m, "day": d} for m in range(1, 13) for d in (1, 31)]
+    rows += [{"month": None}, {"day": None}, {"year": None}, {"month": 2, "day": 30, "center_id": None}]
+    usage = b.usage(spark, *rows)
+    found = read(spark, usage, "usage_events", 10)
+    assert Counter(found.collect()) == Counter(usage.collect())
+    assert served[-1] == 3 and len(served) == 11 and max(served) <= len(rows) / 10 + 20
 
 
-def test_reads_in_slices_over_the_id_range(spark, monkeypatch):
-    users = b.users(spark, {"user_id": 5}, {"user_id": 900}, {"user_id": None})
-    calls = fake_reader(monkeypatch, users.selectExpr("*"), (5, 900))
-    df = jdbc.read_jdbc_table(spark, "jdbc:example://db", "rpt_users", {"user": "u"}, "users", slices=16)
-    assert df.schema == SCHEMAS["users"]
-    assert df.count() == 3
-    assert calls[0]["table"].startswith("(SELECT MIN(user_id)")
-    assert calls[1] == {"url": "jdbc:example://db", "table": "rpt_users", "column": "user_id", "lower": 5, "upper": 900, "parts": 16}
+def test_rows_that_arrive_after_the_count_are_read(spark):
+    late = b.usage(spark, {"year": 2020}, {"year": 2030}, {"month": 1, "day": 2}, {"month": 1, "day": 9})
+    conditions = jdbc.day_slices([(20240103, 5), (20240105, 5)], 2)
+    assert sorted(late.where(c).count() for c in conditions) == [0, 2, 2]
 
 
-def test_empty_table_is_read_in_one_query(spark, monkeypatch):
-    empty = spark.createDataFrame([], SCHEMAS["login_events"])
-    calls = fake_reader(monkeypatch, empty, (None, None))
-    df = jdbc.read_jdbc_table(spark, "jdbc:example://db", "rpt_logins", {}, "login_events")
-    assert df.count() == 0 and len(calls) == 2 and calls[1]["column"] is None
+@pytest.mark.parametrize("name", sorted(SCHEMAS))
+def test_empty_tables(spark, served, name):
+    found = read(spark, spark.createDataFrame([], SCHEMAS[name]), name, 4)
+    assert found.count() == 0 and found.schema == SCHEMAS[name]
 
 
-def test_reader_maps_table_names(spark, monkeypatch):
-    usage = b.usage(spark, {})
-    calls = fake_reader(monkeypatch, usage, (10, 10))
-    read = jdbc.jdbc_reader(spark, "jdbc:example://db", {}, {"usage_events": "rpt_usage"}, slices=4)
-    assert read("usage_events").count() == 1
-    assert calls[1]["table"] == "rpt_usage" and calls[1]["upper"] == 11
+def test_reader_maps_table_names(spark, served):
+    b.usage(spark, {}).createOrReplaceTempView("rpt_usage")
+    assert jdbc.jdbc_reader(spark, URL, {"user": "u"}, {"usage_events": "rpt_usage"}, slices=4)("usage_events").count() == 1
