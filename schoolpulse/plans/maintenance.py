@@ -1,10 +1,10 @@
 """Keeping the reporting tables: snapshots from the source system and keyed merges.
 
-Merged tables are plain Parquet folders laid out so that a merge rewrites only the
-partitions it touches: daily tables by (year, month), the roster by a hash bucket of its
-key. A merge reads the touched partitions and the increment, resolves each key, cuts the
-lineage with a reliable checkpoint and replaces just those partitions (dynamic partition
-overwrite). Merges are idempotent: applying the same increment again changes nothing.
+Merged daily tables are plain Parquet folders by (year, month), of which a merge rewrites only
+the months it touches: it reads them and the increment, resolves each key, cuts the lineage
+with a reliable checkpoint and replaces just those months (dynamic partition overwrite). The
+roster is written as a new version instead. Merges are idempotent: applying the same increment
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from schoolpulse.functions.predicates import all_of, any_of
 from schoolpulse.operators.keys import join_on_keys, latest_per_key
+from schoolpulse.plans.publishing import publish, published
 from schoolpulse.sources.schemas import DAILY_LOGINS, DAILY_USAGE, DATED_TABLES, SCHEMAS, TABLE_NAMES, USERS
 from schoolpulse.sources.tables import typed
 from schoolpulse.workspace import ensure_checkpoint_dir
 
 DAILY_KEYS = ["region_name", "center_name", "batch_name", "year", "month", "day"]
 ROSTER_KEYS = ["user_id", "center_id"]
-ROSTER_BUCKETS = 64
 
 
 def snapshot_tables(
@@ -127,34 +127,26 @@ def read_daily_table(spark: SparkSession, path: str, measure: str) -> DataFrame:
 # Roster keyed by user and school ----------------------------------------------------
 
 
-def _bucketed_latest(rows: DataFrame, buckets: int) -> DataFrame:
-    keyed = rows.filter(F.col("user_id").isNotNull() & F.col("center_id").isNotNull())
-    latest = latest_per_key(keyed, ROSTER_KEYS, "timestamp")
-    return latest.withColumn("bucket", F.pmod(F.xxhash64(*ROSTER_KEYS), F.lit(buckets)).cast("int"))
+def _current(rows: DataFrame) -> DataFrame:
+    """One row per (user_id, center_id), the one loaded last; rows without a key are left out."""
+    return latest_per_key(typed(rows, USERS).where("user_id is not null and center_id is not null"), ROSTER_KEYS, "timestamp")
 
 
-def create_roster_table(base: DataFrame, path: str, buckets: int = ROSTER_BUCKETS) -> None:
-    """Write a roster load as the current roster: one row per (user_id, center_id),
-    the row with the latest load time, hash-bucketed by key."""
-    _write_partitions(_bucketed_latest(typed(base, USERS), buckets), path, ["bucket"], replace_all=True)
+def create_roster_table(base: DataFrame, path: str) -> None:
+    """Write a roster load as the current roster: one row per (user_id, center_id)."""
+    publish(base.sparkSession, {"roster": _current(base)}, path)
 
 
-def merge_roster_increment(spark: SparkSession, increment: DataFrame, path: str, buckets: int = ROSTER_BUCKETS) -> None:
+def merge_roster_increment(spark: SparkSession, increment: DataFrame, path: str) -> None:
     """Merge a roster load: new keys are inserted, a key's row is replaced by a newer one.
 
-    Only the buckets holding the increment's keys are read and rewritten.
+    A load touches users of nearly every school, so the merged roster is written whole, once, as
+    a version of its own that then becomes the current one. Readers keep the version they have;
+    older versions can be deleted when nobody reads them.
     """
-    inc = _bucketed_latest(typed(increment, USERS), buckets)
-    touched = _touched(inc, ["bucket"])
-    if not touched:
-        return
-    current = spark.read.parquet(path).filter(F.col("bucket").isin([t[0] for t in touched]))
-    cols = [f.name for f in USERS.fields]
-    both = current.select(*cols).unionByName(inc.select(*cols))
-    merged = _materialise(_bucketed_latest(both, buckets))
-    _write_partitions(merged, path, ["bucket"], replace_all=False)
+    publish(spark, {"roster": _current(read_roster_table(spark, path).unionByName(typed(increment, USERS)))}, path)
 
 
 def read_roster_table(spark: SparkSession, path: str) -> DataFrame:
     """The current roster table, in the roster's column order and types."""
-    return typed(spark.read.parquet(path), USERS)
+    return typed(published(spark, path)["roster"], USERS)
