@@ -1,7 +1,7 @@
 """Which tokens of one tokenizer stand where tokens of another do, over a whole corpus.
 
 Both tokenizers cut the same bytes, so their tokens can be laid side by side by the byte
-offsets at which they end. Documents are worked on in chunks of about a megabyte, as Arrow
+offsets at which they end. Documents are worked on in chunks of about two megabytes, as Arrow
 columns: token lists are flattened, running sums of token lengths give the offsets, and a hash
 join on (document, offset) finds where both sides end a token. Each chunk also counts its
 pairs of linked ids; Spark adds the counts up and hands every chunk the totals of its own pairs.
@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from schoolpulse.llm.rows import written
 
 #: Bytes of text aligned at a time; a longer text is a chunk of its own.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 2 << 20
 #: How a byte-level vocabulary splits text into words before it merges bytes.
 WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 SPACE_MARK = "▁"
@@ -35,7 +35,9 @@ SPACE_MARK = "▁"
 #: Turns texts into token ids, one list for each text; and the bytes that every id stands for.
 Tokens = tuple[Callable[[list[str]], pa.ListArray], pa.Array]
 
-_CHUNKS = "doc_id array<long>, n_links array<int>, links binary, a array<int>, b array<int>, docs array<int>"
+# A pair of ids is one number, A's in the upper half. What only Python reads of a chunk is stored
+# as bytes, which Spark moves as they are.
+_CHUNKS = "doc_id array<long>, n_links array<int>, links binary, ids binary, pair array<long>, docs array<int>"
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -149,7 +151,7 @@ def _chunk(ids: pa.Array, texts: pa.Array, a: Tokens, b: Tokens) -> list:
     n_links[np.flatnonzero(same.to_numpy(zero_copy_only=False))] = np.bincount(found["doc"].to_numpy(), minlength=pc.sum(same).as_py() or 0)
     pair = coded.dictionary.to_numpy()
     packed = pa.compress(bits.astype(np.int32).tobytes(), codec="zstd", asbytes=True)
-    return [ids.to_pylist(), n_links, packed, (pair >> 32).astype(np.int32), (pair & 0xFFFFFFFF).astype(np.int32), docs.to_numpy()]
+    return [ids.to_pylist(), n_links, packed, pair.tobytes(), pair, docs.to_numpy()]
 
 
 def _numbers(values: np.ndarray) -> pa.Array:
@@ -161,8 +163,13 @@ def _lines(values: pa.Array, sizes: np.ndarray, between: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), values), between)
 
 
-def _finished(ids: list, n_links: list, packed: bytes, a: np.ndarray, b: np.ndarray, counts: np.ndarray, best: np.ndarray) -> list:
-    """The rows of ``_ALIGNED`` of one chunk, as columns, from the corpus-wide counts of its pairs."""
+def _finished(doc_ids: list, n_links: list, packed: bytes, ids: bytes, counts: np.ndarray) -> list:
+    """The rows of ``_ALIGNED`` of one chunk, as columns, from the corpus-wide counts of its pairs.
+
+    Counts are negative for pairs that are not their A id's commonest.
+    """
+    pairs = np.frombuffer(ids, np.int64)
+    a, b = pairs >> 32, pairs & 0xFFFFFFFF
     sizes = np.array(n_links, np.int64)
     bits = np.frombuffer(pa.decompress(packed, 4 * int(sizes.sum()), codec="zstd"), np.int32)
     pair, ends_a, ends_b = bits >> 2, (bits & 2) > 0, (bits & 1) > 0
@@ -178,7 +185,7 @@ def _finished(ids: list, n_links: list, packed: bytes, a: np.ndarray, b: np.ndar
         _lines(_numbers(own[pair[ends]]), np.bincount(groups[ends], minlength=int(n_groups.sum())), ",") for own, ends in ((a, ends_a), (b, ends_b))
     ]
     shown = _lines(pc.binary_join_element_wise(*sides, "|"), n_groups, ";")
-    return [ids, by_doc(ends_a), by_doc(ends_b), n_groups, sizes, by_doc(best[pair]), by_doc(counts[pair]), shown]
+    return [doc_ids, by_doc(ends_a), by_doc(ends_b), n_groups, sizes, by_doc(counts[pair] > 0), by_doc(np.abs(counts)[pair]), shown]
 
 
 def _cuts(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -219,26 +226,22 @@ def align(spark: SparkSession, docs: DataFrame, byte_file: str, piece_file: str,
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     aligned = written(spark, texts.mapInArrow(chunks, _CHUNKS).withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
 
-    pairs = aligned.select("chunk", F.posexplode(F.arrays_zip("a", "b", "docs")).alias("pair", "own"))
-    pairs = pairs.select("chunk", "pair", "own.a", "own.b", "own.docs")
-    totals = pairs.groupBy("a", "b").agg(F.sum("docs").alias("count"))
+    pairs = aligned.select("chunk", F.posexplode(F.arrays_zip("pair", "docs")).alias("number", "own")).select("chunk", "number", "own.pair", "own.docs")
+    totals = pairs.groupBy("pair").agg(F.sum("docs").alias("count"))
     # An A id has at most as many partners as B has ids, so these windows are bounded.
-    most = F.max("count").over(Window.partitionBy("a"))
-    totals = written(spark, totals.withColumn("best", F.col("count") == most), "pair-counts")
-    known = (
-        pairs.join(totals, ["a", "b"])
-        .groupBy("chunk")
-        .agg(F.array_sort(F.collect_list(F.struct("pair", "count", "best"))).alias("known"))
-        .select("chunk", F.col("known.count").alias("counts"), F.col("known.best").alias("best"))
-    )
+    most = F.max("count").over(Window.partitionBy(F.shiftright("pair", 32)))
+    signed = F.when(F.col("count") == most, F.col("count")).otherwise(-F.col("count"))
+    totals = written(spark, totals.select("pair", signed.alias("count")), "pair-counts")
+    in_order = F.array_sort(F.collect_list(F.struct("number", "count")))
+    known = pairs.join(totals, "pair").groupBy("chunk").agg(in_order.alias("known")).select("chunk", F.col("known.count").alias("counts"))
     out = to_arrow_schema(StructType.fromDDL(_ALIGNED))
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, n_links, packed, *known = (column[i] for column in batch.columns)
-                arrays = [np.zeros(0, np.int64) if k.values is None else k.values.to_numpy(zero_copy_only=False) for k in known]
-                columns = _finished(ids.as_py(), n_links.as_py(), packed.as_py(), *arrays[:3], arrays[3].astype(bool))
+                *own, counts = (column[i] for column in batch.columns)
+                # A chunk without any link has no counts.
+                columns = _finished(*(value.as_py() for value in own), counts.values.to_numpy() if counts.is_valid else np.zeros(0, np.int64))
                 yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, out)], schema=out)
 
-    return aligned.join(known, "chunk", "left").select("doc_id", "n_links", "links", "a", "b", "counts", "best").mapInArrow(finished, _ALIGNED)
+    return aligned.join(known, "chunk", "left").select("doc_id", "n_links", "links", "ids", "counts").mapInArrow(finished, _ALIGNED)

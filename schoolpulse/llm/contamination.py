@@ -64,6 +64,7 @@ def benchmark_hits(
 
     vocabulary = written(spark, windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
     frequency = texts.select(F.explode("words").alias("word")).join(_small(vocabulary, F.lit(1)), "word").groupBy("word").count()
+    frequency = written(spark, frequency, "word-counts")  # a table of its own lets Spark split a common word in the join
     # A window's rarest word; a window with a word that no document has can't occur.
     ranked = windows.select("window", "items", F.explode("window").alias("word")).join(frequency, "word", "left")
     prefix = ranked.groupBy("window", "items").agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word")).alias("rarest"))

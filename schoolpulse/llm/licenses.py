@@ -18,17 +18,29 @@ BASE_PHRASES = {
 #: Further notices, which only add labels.
 MORE_PHRASES = {
     "mit license": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "boost software license": "bsl",
     "licensed under the apache license": "apache-2",
     "apache 2 0 license": "apache-2",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "gnu free documentation license": "gfdl",
     "redistribution and use in source and binary forms": "bsd",
+    "bsd license": "bsd",
     "attribution noncommercial": "cc-by-nc",
+    "attribution sharealike": "cc-by-sa",
+    "attribution noderivatives": "cc-by-nd",
+    "cc by sa": "cc-by-sa",
     "cc by 4 0": "cc-by",
     "creative commons attribution 4 0": "cc-by",
     "dedicated to the public domain": "public-domain",
+    "released into the public domain": "public-domain",
+    "no rights reserved": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
 TAG = "spdx license identifier"
@@ -37,16 +49,30 @@ FREEDOM = {
     "mit": 1.0,
     "apache-2": 1.0,
     "bsd": 1.0,
+    "isc": 1.0,
+    "bsl": 1.0,
     "public-domain": 1.0,
     "cc-by": 0.9,
     "mpl": 0.7,
+    "epl": 0.7,
+    "cc-by-sa": 0.6,
     "lgpl": 0.6,
     "gpl": 0.5,
+    "gfdl": 0.5,
     "agpl": 0.4,
+    "cc-by-nd": 0.2,
     "cc-by-nc": 0.2,
     "all-rights-reserved": 0.0,
 }
 UNKNOWN_FREEDOM = 0.3
+#: Licences whose identifiers go on with a version or variant, as in GPL-2.0-only or BSD-3-Clause.
+FAMILIES = (
+    "apache", "bsd", "mit", "gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "bsl", "cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc",
+    "afl", "artistic", "busl", "cddl", "cpl", "ecl", "eupl", "lppl", "ofl", "osl", "php", "psf", "python", "sspl", "upl", "zend", "zpl",
+)
+#: Identifiers without a version, and those that put a text in the public domain.
+SINGLE = {"isc", "zlib", "ncsa", "x11", "curl", "ruby", "vim", "wtfpl", "openssl", "postgresql", "libpng", "ms-pl", "ms-rl"}
+PUBLIC_DOMAIN = {"cc0-1.0", "unlicense", "0bsd"}
 #: An exception ("gpl-2.0 with classpath-exception-2.0") lifts part of a licence's duties.
 EXCEPTION_FREEDOM = 0.2
 
@@ -57,15 +83,19 @@ _TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
-def label_of(identifier: str) -> str:
-    """The label of a licence identifier such as ``Apache-2.0`` or ``GPL-3.0-only``."""
-    name = identifier.lower()
-    if name.startswith("apache-2"):
-        return "apache-2"
-    for family in ("cc-by-nc", "cc-by", "agpl", "lgpl", "gpl", "mpl", "bsd", "mit"):
-        if name == family or name.startswith(family + "-"):
-            return family
-    return "public-domain" if name in ("cc0-1.0", "unlicense") else name
+def label_of(identifier: str) -> str | None:
+    """The label of a licence identifier such as ``Apache-2.0`` or ``GPL-3.0-only``; None for any other word.
+
+    Identifiers that begin with ``LicenseRef-`` name a licence of the text's own.
+    """
+    name = identifier.lower().rstrip(".+")
+    if name in PUBLIC_DOMAIN:
+        return "public-domain"
+    if name in SINGLE or name.startswith("licenseref-"):
+        return name
+    family = re.fullmatch(r"(.+?)(-nc-(?:sa|nd))?(-[0-9].*)?", name)
+    label = family[1] + "-nc" * bool(family[2])
+    return {"apache": "apache-2"}.get(label, label) if label in FAMILIES else None
 
 
 def evaluate(expression: str) -> tuple[set[str], float] | None:
@@ -73,7 +103,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
 
     ``or`` gives a choice, so the freest side counts; ``and`` asks for both, so the
     strictest does; ``with`` adds an exception. Reading stops where the text no longer
-    continues the expression; one that never becomes complete gives None.
+    continues the expression, as at a word that is no known identifier; one that never becomes
+    complete gives None.
     """
     values: list[tuple[set[str], float]] = []
     waiting: list[str] = []
@@ -90,8 +121,7 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         word = token.lower()
         if wants_value and token == "(":
             waiting.append(token)
-        elif wants_value and token != ")" and word not in _PRECEDENCE:
-            label = label_of(token)
+        elif wants_value and (label := word if "exception" in word and waiting[-1:] == ["with"] else label_of(token)):
             values.append(({label}, FREEDOM.get(label, UNKNOWN_FREEDOM)))
             wants_value = False
         elif not wants_value and token == ")" and "(" in waiting:

@@ -111,13 +111,17 @@ def bounded_groups(members: DataFrame, keys: list[str], part: int, spread: str)
     members = written(spark, members, "members")
     # Counted into a table of its own, so that Spark can split the rows of a hot group in the join.
     shared = written(spark, members.groupBy(*keys).count().where("count > 1"), "shared-keys")
+    rest = F.collect_list(F.struct(*[c for c in members.columns if c not in keys])).alias("members")
+    whole = members.join(shared.where(F.col("count") <= part).select(*keys), keys).groupBy(*keys).agg(rest)
     parts = F.ceil(F.col("count") / part).cast("int")
-    rest = [c for c in members.columns if c not in keys]
-    return (
-        members.join(shared, keys)
+    pairs = (
+        members.join(shared.where(F.col("count") > part), keys)
         .withColumn("own", F.pmod(F.xxhash64(spread), parts).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .groupBy(*keys, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-        .agg(F.collect_list(F.struct(*rest)).alias("members"))
-        .select(*keys, "members")
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        # Else the parts of a group would stay in the task that the join brought it to.
+        .repartition(*keys, "low", "high")
+        .groupBy(*keys, "low", "high")
+        .agg(rest)
     )
+    return whole.union(pairs.select(*keys, "members"))

@@ -134,4 +134,5 @@ def near_duplicates(
     groups = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
     found = smallest_reachable(spark, near_links(groups.where("node is not null"), max_distance, blocks))
     labels = groups.join(found, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    labels = written(spark, labels, "labels")  # a table of its own lets Spark split a common fingerprint in the join
     return prints.join(labels, "print").select("doc_id", "print", "component_id")

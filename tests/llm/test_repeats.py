@@ -9,9 +9,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from schoolpulse.llm import passages, simhash, substrings
 from schoolpulse.llm.components import smallest_reachable
+from schoolpulse.llm.rows import bounded_groups
 from schoolpulse.llm.suffixes import suffix_array
 
 DOCS = "doc_id long, text string, print string, whole int"
@@ -105,6 +107,21 @@ def test_components_of_long_chains_and_hubs(spark):
     assert got == {**{i: 100 for i in range(101, 161)}, **{i: 7 for i in range(200, 260)}, 9: 8}
 
 
+def test_a_hot_group_is_spread_over_tasks(spark):
+    rows = spark.range(6_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS value")
+    # Without these, Spark may spare so small a table the shuffle, or read it in one task.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        groups = bounded_groups(rows, ["key"], 300, "value").select(F.size("members").alias("size"), F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(groups) == 55 and max(g.size for g in groups) < 800 and len({g.task for g in groups}) > 3
+
+
 def test_rows_without_an_id(spark):
     text = " ".join(map(str, range(100)))
     rows = spark.createDataFrame([(None, text, "", 1), (None, text, "", 1), (3, text, "", 1), (3, text, "", 1), (4, "x", "", 1), (None, "y", "", 1)], DOCS)

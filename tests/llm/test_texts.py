@@ -111,6 +111,10 @@ def test_license_places_and_expressions(spark):
     assert licenses.evaluate("MIT AND (GPL-3.0 OR BSD-3-Clause)") == ({"mit", "gpl", "bsd"}, 1.0)
     assert licenses.evaluate("GPL-3.0 AND") == ({"gpl"}, 0.5)
     assert licenses.evaluate(") or") is None and licenses.evaluate("((") is None
+    assert licenses.evaluate("see the file for terms") is None and licenses.evaluate("MIT or later") == ({"mit"}, 1.0)
+    names = "Apache-2.0 GPL-3.0-or-later CC-BY-NC-SA-4.0 CC-BY-SA-4.0 BSD-3-Clause MIT-0 MIT LGPL-2.1+ CC0-1.0 ISC LicenseRef-Own mitten gpl-like".split()
+    labels = ["apache-2", "gpl", "cc-by-nc", "cc-by-sa", "bsd", "mit", "mit", "lgpl", "public-domain", "isc", "licenseref-own", None, None]
+    assert [licenses.label_of(name) for name in names] == labels
 
 
 def test_quality_figures():
