@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from schoolpulse.jobs import overview as overview_jobs
 from schoolpulse.jobs import sqltext as q
-from schoolpulse.plans import grid, publishing
+from schoolpulse.plans import grid, handover, publishing
 from schoolpulse.plans import maintenance as plans
 from schoolpulse.plans.overview import reseller_followup as reseller_schools
 from schoolpulse.settings import STANDARD, ReportSettings
 from schoolpulse.sources import sinks
+from schoolpulse.sources.schemas import SCHEMAS
 from schoolpulse.sources.tables import load_tables, read_table
 from schoolpulse.workspace import new_folder
 
 
-
 def overview_json_export(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Write the standard overview as JSON Lines and return each written record with its row key."""
     out = new_folder(spark, "overview-json")
@@ -78,6 +78,24 @@ judged AS (
 SELECT * FROM judged WHERE inactive OR ending_soon OR teachers_over OR students_over"""
 
 
+def reseller_export(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Write every reseller all rows about its own schools as a data set of its own, and count them."""
+    return handover.export_by_reseller(load_tables(spark, path), settings.folder or new_folder(spark, "reseller-export"))
+
+
+def _export_sql(table: str) -> str:
+    link = {"users": None, "daily_usage": "region_name", "daily_logins": "region_name"}.get(table, "center_id")
+    own = f"SELECT DISTINCT region_id, {link} FROM users" if link else "SELECT DISTINCT region_id FROM users"
+    rows = f"{table} t JOIN ({own}) o USING ({link or 'region_id'})"
+    region = "o.region_id" if link else "region_id"
+    return f"""SELECT r.region_id, '{table}' AS table_name, coalesce(n, 0) AS row_count
+FROM (SELECT DISTINCT region_id FROM users WHERE region_id IS NOT NULL) r
+LEFT JOIN (SELECT {region} AS region_id, count(*) AS n FROM {rows} GROUP BY 1) c USING (region_id)"""
+
+
+RESELLER_EXPORT_SQL = "\nUNION ALL ".join(map(_export_sql, SCHEMAS))
+
+
 def snapshot_from_database(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """Copy the five reporting tables into typed Parquet, dated tables partitioned by month.
 

@@ -77,9 +77,8 @@ CENTER_OVERVIEW_SQL = f"WITH {q.overview_cte(_S.start, _S.end, _S.as_of, _ALLOWE
 
 def center_overview_reseller(spark: SparkSession, path: str, settings: ReportSettings = STANDARD) -> DataFrame:
     """The overview of one named reseller; the exclusion list does not apply."""
-    return plans.center_overview(
-        load_tables(spark, path, settings.collation), settings.start, settings.end, settings.as_of, reseller=settings.reseller
-    )
+    tables = plans.facts_of_reseller(load_tables(spark, path, settings.collation), settings.reseller)
+    return plans.center_overview(tables, settings.start, settings.end, settings.as_of, reseller=settings.reseller)
 
 
 CENTER_OVERVIEW_RESELLER_SQL = (

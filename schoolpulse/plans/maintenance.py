@@ -34,7 +34,8 @@ def snapshot_tables(
     """Copy tables from a source reader into typed Parquet under ``out``.
 
     Every row is copied, repeats and nulls included. Dated tables are partitioned by
-    year and month so that reports prune them. A rerun replaces the previous snapshot.
+    year and month so that reports prune them, and facts are sorted by school within a month,
+    so that a report on a few schools skips most of a file. A rerun replaces the previous snapshot.
     Rows read are counted by an observation on the write itself (no second read of the
     source); rows written are counted from the written files. Returns one row per table.
     """
@@ -45,6 +46,7 @@ def snapshot_tables(
         observed = source.observe(seen, F.count(F.lit(1)).alias("rows"))
         if name in DATED_TABLES:  # a few files for each month instead of one from every task
             observed = observed.hint("rebalance", "year", "month")
+            observed = observed.sortWithinPartitions("year", "month", *(c for c in ("center_id",) if c in source.columns))
         writer = observed.write.mode("overwrite")
         if name in DATED_TABLES:
             writer = writer.partitionBy("year", "month")

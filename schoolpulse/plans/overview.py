@@ -92,6 +92,21 @@ def center_overview(
     return joined.select(OVERVIEW_COLUMNS)
 
 
+def facts_of_reseller(tables: Tables, reseller: str, most: int = 5_000) -> Tables:
+    """The same tables, with usage and logins of one reseller's schools only.
+
+    The school ids become a condition of the scan, so that files sorted by school are mostly
+    skipped. A reseller with more than ``most`` schools gets the tables as they are: its overview is
+    the same, read from all facts.
+    """
+    schools = roster_rows(tables.users, reseller=reseller).select("center_id").distinct()
+    ids = [row.center_id for row in schools.limit(most + 1).collect()]
+    if len(ids) > most:
+        return tables
+    own = F.col("center_id").isin([i for i in ids if i is not None])
+    return Tables(lambda name: tables.table(name).where(own) if name in ("usage_events", "login_events") else tables.table(name))
+
+
 def overview_by_month(
     tables: Tables,
     year: int,

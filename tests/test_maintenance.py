@@ -7,11 +7,14 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from schoolpulse.plans import maintenance as m
+from schoolpulse.plans import overview
+from schoolpulse.settings import STANDARD
 from schoolpulse.sources.schemas import TABLE_NAMES
-from schoolpulse.sources.tables import read_table
+from schoolpulse.sources.tables import Tables, read_table
 from tests import builders as b
 from tests.compare import normalized
 
@@ -65,3 +68,22 @@ def test_roster_merge_keeps_latest_row_per_key(spark):
     late = b.users(spark, {"user_id": 1, "product": "older", "timestamp": t0})
     m.merge_roster_increment(spark, late, path)
     assert m.read_roster_table(spark, path).filter(F.col("user_id") == 1).collect()[0]["product"] == "new"
+
+
+def test_one_reseller_reads_few_row_groups(spark, small_dir, tmp_path):
+    out = str(tmp_path)
+    spark.conf.set("parquet.block.size", 4096)  # small row groups, so that small tables have several
+    try:
+        m.snapshot_tables(spark, lambda n: read_table(spark, small_dir, n), out, ["usage_events"])
+    finally:
+        spark.conf.unset("parquet.block.size")
+    tables = Tables(lambda n: m.read_snapshot_table(spark, out, n) if n == "usage_events" else read_table(spark, small_dir, n))
+    reseller = STANDARD.reseller
+    own = overview.facts_of_reseller(tables, reseller)
+    assert "In(center_id" in own.usage_events._jdf.queryExecution().executedPlan().toString()
+    ids = [r.center_id for r in tables.users.where(F.col("region_name") == reseller).select("center_id").distinct().collect() if r.center_id]
+    footers = [pq.ParquetFile(f).metadata for f in tmp_path.rglob("*.parquet") if f.is_file()]
+    groups = [f.row_group(i).column(0).statistics for f in footers for i in range(f.num_row_groups)]
+    read = [g for g in groups if g is None or not g.has_min_max or any(g.min <= i <= g.max for i in ids)]
+    assert len(groups) > 3 * len(footers) and len(read) < len(groups) / 2
+    assert overview.facts_of_reseller(tables, reseller, most=1) is tables
