@@ -33,11 +33,16 @@ def _remains(name: Column) -> Column:
     return texts
 
 
-def _groups(name: Column) -> Column:
-    """The letter groups of a name, each with how often it stood before, so that repeats count."""
-    starts = F.sequence(F.lit(1), F.length(name) - GROUP + 1)
-    every = F.transform(starts, lambda i: F.substr(name, i, F.lit(GROUP)))
-    return F.transform(every, lambda group, i: F.concat(group, F.size(F.filter(F.slice(every, 1, i), lambda other: other == group)).cast("string")))
+def _with_groups(names: DataFrame) -> DataFrame:
+    """Names of at least LONG_ENOUGH letters with their letter groups as ``key``.
+
+    Each group says how often it stood in the name before, so that repeats count.
+    """
+    starts = F.sequence(F.lit(1), F.length("compared") - GROUP + 1)
+    # A column of its own, so that it isn't made anew for every group.
+    own = names.where(F.length("compared") >= LONG_ENOUGH).withColumn("every", F.transform(starts, lambda i: F.substr(F.col("compared"), i, F.lit(GROUP))))
+    before = F.transform("every", lambda group, i: F.concat(group, F.size(F.filter(F.slice("every", 1, i), lambda other: other == group)).cast("string")))
+    return own.withColumn("key", F.explode(before)).drop("every")
 
 
 def similar_names(typed: DataFrame, names: DataFrame, within: str, name: str) -> DataFrame:
@@ -52,7 +57,7 @@ def similar_names(typed: DataFrame, names: DataFrame, within: str, name: str) ->
     can change throughout, by what is left of them without two letters.
     """
     sides = {"typed": _listed(typed, within, name), "name": _listed(names, within, name)}
-    long = {side: own.where(F.length("compared") >= LONG_ENOUGH).withColumn("key", F.explode(_groups(F.col("compared")))) for side, own in sides.items()}
+    long = {side: _with_groups(own) for side, own in sides.items()}
     counts = long["typed"].select("key").union(long["name"].select("key")).groupBy("key").count()
 
     def keyed(side: str) -> DataFrame:
