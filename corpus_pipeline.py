@@ -18,10 +18,10 @@ from schoolpulse.llm.rows import edit_batches, text_key, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those unlike every language in ``lang``.
+    """Identify the language of each document; drop those in none of the languages in ``lang``.
 
-    How like a language its texts are is learned from the labelled ones; if there are none,
-    only documents without letters go.
+    The languages, and how like one another their texts are, are learned from the labelled
+    documents; if there are none, only documents without letters go.
     """
     model = language.train(docs)
 
@@ -29,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         alphabet = language.Alphabet()
 
         def kept(batch: pa.RecordBatch) -> pa.RecordBatch:
-            known = [bool(model.familiar(alphabet.grams(text))) for text in batch.column("text").to_pylist()]
+            known = model.familiar([alphabet.grams(text) for text in batch.column("text").to_pylist()])
             return batch.filter(pa.array(known, pa.bool_()))
 
         return kept
