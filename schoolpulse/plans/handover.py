@@ -15,18 +15,33 @@ from schoolpulse.workspace import file_system, new_folder
 PERSONAL = {"users": "roster_rows", "roster_changes": "history_rows"}
 
 
-def reseller_rows(tables: Tables, name: str) -> DataFrame:
+def links_to_resellers(tables: Tables, folder: str) -> dict[str, DataFrame]:
+    """(reseller_id, link) for the links ``center_id`` and ``region_name``, stored under ``folder``.
+
+    Stored links have a known size, so Spark broadcasts them where they fit instead of moving
+    the rows of large tables to them.
+    """
+    spark, stored = tables.users.sparkSession, {}
+    for link in ("center_id", "region_name"):
+        pairs = tables.users.where(f"region_id is not null and {link} is not null").select(F.col("region_id").alias("reseller_id"), link).distinct()
+        pairs.write.parquet(f"{folder}/{link}")
+        stored[link] = spark.read.schema(pairs.schema).parquet(f"{folder}/{link}")
+    return stored
+
+
+def reseller_rows(tables: Tables, name: str, links: dict[str, DataFrame]) -> DataFrame:
     """Rows of a table with the ``reseller_id`` that they belong to, once for each such reseller.
 
     The roster's rows belong to their own reseller, other rows to those that list their school,
-    or in tables without school ids their reseller name. Null matches nothing.
+    or in tables without school ids their reseller name. Null matches nothing. ``links`` are
+    those of :func:`links_to_resellers`.
     """
     rows, owned = tables.table(name), tables.users.where("region_id is not null")
     if name == "users":
         return owned.withColumn("reseller_id", F.col("region_id"))
     link = "center_id" if "center_id" in rows.columns else "region_name"
-    # Made distinct first, so that a school with many users doesn't multiply its rows.
-    return rows.join(owned.select(F.col("region_id").alias("reseller_id"), link).distinct(), link).select(*rows.columns, "reseller_id")
+    # The links are distinct, so a school with many users doesn't multiply its rows.
+    return rows.join(links[link], link).select(*rows.columns, "reseller_id")
 
 
 def export_by_reseller(tables: Tables, folder: str) -> DataFrame:
@@ -36,9 +51,10 @@ def export_by_reseller(tables: Tables, folder: str) -> DataFrame:
     reseller and table, counted from the written files, 0 if the reseller has no rows there.
     """
     spark, counts = tables.users.sparkSession, []
+    links = links_to_resellers(tables, new_folder(spark, "reseller-links"))
     for name in SCHEMAS:
         path = table_location(folder, name)
-        rows = reseller_rows(tables, name)
+        rows = reseller_rows(tables, name, links)
         rows.hint("rebalance", "reseller_id").write.mode("overwrite").partitionBy("reseller_id").parquet(path)
         written = spark.read.schema(rows.schema).parquet(path).groupBy("reseller_id").count()
         counts.append(written.select("reseller_id", F.lit(name).alias("table_name"), "count"))
