@@ -92,6 +92,15 @@ def test_reconciliation_statuses(spark):
     assert got == {(10, 1): "agree", (10, 2): "differ", (10, 3): "events_only", (None, 4): "daily_only"}
 
 
+def test_reconciliation_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "DAILY_ROWS_PER_TASK", 10, raising=False)
+    days = [{"day": d, "batch_name": batch, "usage_hours": Decimal("0.5")} for d in range(1, 29) for batch in ("A", "B", None)]
+    t = b.tables(spark, users_rows=[{}], usage_rows=[{"month": 2, "day": d, "actual_seconds": 3600} for d in range(1, 29)], daily_usage_rows=days)
+    rows = quality.reconcile_usage_tables(t).withColumn("task", F.spark_partition_id()).collect()
+    assert sum(r.daily_hours for r in rows) == 42 and sum(r.event_hours or 0 for r in rows) == 28
+    assert len({r.task for r in rows}) > 5
+
+
 def test_clusters_separate_weekday_and_weekend_schools(spark):
     rows = []
     for school in range(12):
