@@ -34,6 +34,21 @@ def test_pieces_equal_the_library(spark):
     assert {r.doc_id: r.text for r in pieces.decode(got, vocabulary).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_only_the_words_met_last_are_kept():
+    encoded = []
+    recent = pieces.RecentWords(lambda word: encoded.append(word) or word.encode(), 2)
+    words = ["a", "b", "c", "a", "d", "a", "b", "long" * 50]
+    assert [recent[word] for word in words] == [word.encode() for word in words]
+    assert encoded == ["a", "b", "c", "d", "b", "long" * 50]
+    assert len(recent) <= 2 and len(recent.older) <= 2
+
+
+def test_marks_in_a_text_are_encoded_as_spaces():
+    transducer = pieces.Transducer(pieces.load())
+    for text in ("two  words ", " a b", "   "):
+        assert transducer.encode(text.replace(" ", pieces.MARK)).tolist() == transducer.encode(text).tolist()
+
+
 def test_report_returns_piece_ids(spark, tiny_dir):
     rows = reports.document_pieces(spark, tiny_dir).collect()
     assert rows and all(len(row.ids) == row.n_pieces for row in rows)
