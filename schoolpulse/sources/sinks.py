@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,3 +51,19 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """An export written by :func:`export_csv`, every field as text."""
     return spark.read.options(header=True, quote='"', escape='"', multiLine=True).csv(path)
+
+
+@contextmanager
+def open_partition_files(spark: SparkSession, most: int = 64) -> Iterator[None]:
+    """Partitioned writes in this block put each row straight into the open file of its partition.
+
+    Spark otherwise sorts all rows of a task by partition first, and spills those that don't fit
+    into memory. A task that meets more than ``most`` partitions sorts only the rows that are left.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
