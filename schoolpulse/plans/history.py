users_in_period: sort fewer and shorter rows to build and merge bitmaps

Symptom: Counting users of all periods spilled 1074 MB to disk for a 65 MB change log, a hundred times sf0.1, on 8 cores with a 6 GB heap.
Evidence: Building the bitmaps sorted a row for every user and month (703 MB spilled); merging them sorted rows of three 4 kB bitmaps, mostly zeros (371 MB).
Fix: A user's periods are repeated for each year, not each month, bitmaps end with the school's last user, and stored bitmaps are dealt out by school before they are merged.
Effect: at 1 GB of input CPU 861 -> 670 s, shuffle 0.88 -> 0.77 GB, spill 0.18 -> 0.00 GB, read 0.43 -> 0.15 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 942 -> 168 MB; at 6 GB of input CPU 3332 -> 2003 s, shuffle 5.25 -> 4.61 GB, spill 6.58 -> 0.00 GB, read 2.55 -> 0.89 GB, longest task 117 -> 45 s, peak JVM execution memory of a task 3666 -> 705 MB; with hot keys, at 1 GB of input CPU 976 -> 666 s, shuffle 0.86 -> 0.76 GB, spill 0.19 -> 0.00 GB, read 0.43 -> 0.15 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 942 -> 168 MB.

@@ -76,11 +76,14 @@ def month_members(periods: DataFrame, start: date, end: date) -> DataFrame:
     """Who was registered at each school in each month from ``start``'s to ``end``'s, as bitmaps.
 
     Returns (center_id, month, bucket, users, teachers, students). A school's users are numbered
-    without gaps, so a bitmap of 4 kB holds 32,768 of them; larger schools have further buckets.
+    without gaps, so a bitmap of 4 kB holds 32,768 of them; larger schools have further buckets,
+    and bitmaps of smaller ones end with the byte of the last user.
     Bitmaps of several months merge by OR, which counts nobody twice: store this table and
     :func:`users_in_spans` answers any span of its months without the roster.
 
-    Periods are dealt out by school and bucket first and repeated for their months after that.
+    Periods are dealt out by school and bucket first. After that they are repeated for their
+    years only, each of which fills the bitmaps of its twelve months: grouping sorts these rows,
+    and one for every month of a period would be up to twelve times as many.
     """
     first, last = start.replace(day=1), end.replace(day=1)
     past = (last + timedelta(days=32)).replace(day=1)
@@ -91,24 +94,36 @@ def month_members(periods: DataFrame, start: date, end: date) -> DataFrame:
     number = F.col("rank") - F.col("first") + 1
     # The last moment of a period is just before its end.
     final = F.to_date(F.col("one.valid_to") - F.expr("INTERVAL '0.000001' SECOND"))
-    months = F.sequence(
-        F.greatest(F.trunc(F.to_date("one.valid_from"), "month"), F.lit(first)),
-        F.least(F.coalesce(F.trunc(final, "month"), F.lit(last)), F.lit(last)),
-        F.expr("INTERVAL 1 MONTH"),
-    )
+    begins = F.greatest(F.to_date("one.valid_from"), F.lit(first))
+    ends = F.least(F.coalesce(final, F.lit(end)), F.lit(past - timedelta(days=1)))
+    kinds = {"users": F.lit(True), "teachers": F.col("teacher"), "students": F.col("student")}
 
-    def members(which: Column) -> Column:
-        return F.bitmap_construct_agg(F.when(which, F.col("bit")))
+    def members(kind: str, month: int) -> Column:
+        there = F.lit(month).between(F.col("from_month"), F.col("to_month"))
+        return F.bitmap_construct_agg(F.when(there & kinds[kind], F.col("bit"))).alias(f"{kind}_{month}")
 
-    return (
+    def month_row(month: int) -> Column:
+        return F.struct(F.make_date("year", F.lit(month), F.lit(1)).alias("month"), *[F.left(f"{kind}_{month}", F.col("bytes")).alias(kind) for kind in kinds])
+
+    years = (
         ranked.join(schools, "center_id")
         .select("center_id", F.bitmap_bucket_number(number).alias("bucket"), F.bitmap_bit_position(number).alias("bit"), "held")
         .repartition("center_id", "bucket")
         .withColumn("one", F.explode("held"))
-        .select("center_id", "bucket", "bit", F.col("one.user_role").alias("user_role"), F.explode(months).alias("month"))
-        .groupBy("center_id", "bucket", "month")
-        .agg(members(F.lit(True)).alias("users"), members(is_teacher()).alias("teachers"), members(is_student()).alias("students"))
-        .select("center_id", "month", "bucket", "users", "teachers", "students")
+        .select("center_id", "bucket", "bit", F.col("one.user_role").alias("user_role"), begins.alias("begins"), ends.alias("ends"))
+        .withColumn("year", F.explode(F.sequence(F.year("begins"), F.year("ends"))))
+        .select(
+            *["center_id", "bucket", "year", "bit", is_teacher().alias("teacher"), is_student().alias("student")],
+            F.when(F.year("begins") == F.col("year"), F.month("begins")).otherwise(1).alias("from_month"),
+            F.when(F.year("ends") == F.col("year"), F.month("ends")).otherwise(12).alias("to_month"),
+        )
+        .groupBy("center_id", "bucket", "year")
+        .agg((F.max("bit") / 8 + 1).cast("int").alias("bytes"), *[members(kind, month) for month in range(1, 13) for kind in kinds])
+    )
+    return (
+        years.select("center_id", "bucket", F.explode(F.array(*map(month_row, range(1, 13)))).alias("one"))
+        .select("center_id", "one.month", "bucket", *[f"one.{kind}" for kind in kinds])
+        .where(F.bitmap_count("users") > 0)
     )
 
 
@@ -133,7 +148,9 @@ def users_in_spans(members: DataFrame, spans: Iterable[tuple[date, date]]) -> Da
     asked = spark.createDataFrame(list(spans), "period_start date, period_end date")
     months = asked.withColumn("month", F.explode(F.sequence("period_start", F.trunc("period_end", "month"), F.expr("INTERVAL 1 MONTH"))))
     kinds = ["users", "teachers", "students"]
-    merged = members.join(F.broadcast(months), "month").groupBy("period_start", "period_end", "center_id", "bucket")
+    # Merged bitmaps have their full 4 kB whatever the school's size, so the stored ones are dealt out.
+    dealt = members.join(F.broadcast(months), "month").repartition("center_id", "bucket")
+    merged = dealt.groupBy("period_start", "period_end", "center_id", "bucket")
     counted = merged.agg(*[F.bitmap_count(F.bitmap_or_agg(kind)).alias(kind) for kind in kinds])
     return counted.groupBy("period_start", "period_end", "center_id").agg(*[F.sum(kind).alias(kind) for kind in kinds])
 

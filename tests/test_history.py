@@ -84,6 +84,25 @@ def test_more_users_than_one_bitmap_holds(spark):
     assert sorted(tuple(r)[2:] for r in found.collect()) == [(0, 35_000, 0, 35_000), (1, 35_000, 0, 35_000)]
 
 
+def test_bitmaps_are_as_long_as_a_school_has_users(spark):
+    # Made-up periods: nine users in turns, one of them for over a year, and nobody in December 2023.
+    rows = [(user, 10, "LEARNER" if user < 9 else None, AT(2023, user, 1), AT(2023, user + 1, 1)) for user in range(1, 10)]
+    rows += [(1, 10, "INSTRUCTOR", AT(2024, 1, 31, 12), None), (2, 11, "LEARNER", AT(2022, 12, 31), AT(2024, 1, 1))]
+    periods = spark.createDataFrame(rows, "user_id long, center_id long, user_role string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    members = history.month_members(periods, dt.date(2023, 2, 1), dt.date(2025, 2, 28)).selectExpr("center_id", "month", "length(users) AS bytes", "bitmap_count(users) AS users").collect()
+    own = {r.month: r.users for r in members if r.center_id == 10}
+    assert own == {dt.date(2023, m, 1): 1 for m in range(2, 10)} | {dt.date(2024, m, 1): 1 for m in range(1, 13)} | {dt.date(2025, m, 1): 1 for m in (1, 2)}
+    assert {r.month for r in members if r.center_id == 11} == {dt.date(2023, m, 1) for m in range(2, 13)}
+    assert max(r.bytes for r in members) <= 2
+
+
+def test_stored_bitmaps_are_dealt_out_before_they_are_merged(spark):
+    members = spark.createDataFrame([], "center_id long, month date, bucket long, users binary, teachers binary, students binary")
+    plan = history.users_in_spans(members, [(dt.date(2024, 1, 1), dt.date(2024, 3, 31))])._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "bucket" in line]
+    assert len(moved) == 1 and "period_start" not in moved[0]
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_double_registrations_equal_all_pairs(spark, seed):
     stayed = history.stays(changes(spark, random_changes(seed)))
